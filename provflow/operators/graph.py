@@ -279,3 +279,84 @@ def reduce_incremental(old_pairs: DataFrame, new_pairs: DataFrame) -> DataFrame:
     return both.where(F.col("in_old").isNull() | F.col("in_new").isNull()).select(
         F.when(F.col("in_new"), F.lit("+")).otherwise(F.lit("-")).alias("op"), "src", "dst"
     )
+
+
+def _peel(edges: DataFrame, max_rounds: int) -> DataFrame:
+    """Edges left after repeatedly removing nodes without incoming or outgoing edges.
+
+    What remains is every cycle plus the paths between cycles; on a DAG it is
+    empty.  Each round is one aggregation and two semi-joins.
+    """
+    current = edges
+    for _ in range(max_rounds):
+        deg = node_degrees(current)
+        keep = deg.where((F.col("out_deg") > 0) & (F.col("in_deg") > 0)).select("node")
+        nxt = (
+            current.join(keep.withColumnRenamed("node", "src"), "src", "left_semi")
+            .join(keep.withColumnRenamed("node", "dst"), "dst", "left_semi")
+            .select("src", "dst")
+            .checkpoint(eager=True)
+        )
+        if nxt.count() == current.count():
+            return nxt
+        current = nxt
+    raise ReachableCycleError(f"peeling did not settle in {max_rounds} rounds")
+
+
+def reachable_nodes(edges: DataFrame, seeds: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """Every node reachable from ``seeds`` (column ``node``), seeds included.
+
+    Breadth-first over nodes, not paths: each round joins the newly reached
+    nodes to their edges and removes those already reached.
+    """
+    reached = seeds.select("node").distinct().checkpoint(eager=True)
+    frontier = reached
+    for _ in range(max_rounds):
+        nxt = (
+            frontier.join(edges.withColumnRenamed("src", "node"), "node")
+            .select(F.col("dst").alias("node"))
+            .distinct()
+            .join(reached, "node", "left_anti")
+            .checkpoint(eager=True)
+        )
+        if nxt.isEmpty():
+            return reached
+        reached = reached.unionByName(nxt).checkpoint(eager=True)
+        frontier = nxt
+    raise RuntimeError(f"reachability did not settle in {max_rounds} rounds")
+
+
+def cycle_nodes(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """``(node, reachable)`` for every node on a directed cycle (self-loops count).
+
+    Peeling leaves a small core on provenance graphs; inside it, a walk from
+    each core node finds the nodes that return to themselves.  ``reachable``
+    is true when some root (a node that is never a destination) has a path
+    to the node.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    dedup = _distinct_edges(edges, []).checkpoint(eager=True)
+    core = _peel(dedup, max_rounds)
+    # Walk from every core node inside the core; (start, node) pairs seen
+    # before are not walked again, so the loop ends.
+    seen = core.select(F.col("src").alias("start"), F.col("dst").alias("node")).distinct().checkpoint(eager=True)
+    frontier = seen
+    for _ in range(max_rounds):
+        nxt = (
+            frontier.join(core.withColumnRenamed("src", "node"), "node")
+            .select("start", F.col("dst").alias("node"))
+            .distinct()
+            .join(seen, ["start", "node"], "left_anti")
+            .checkpoint(eager=True)
+        )
+        if nxt.isEmpty():
+            break
+        seen = seen.unionByName(nxt).checkpoint(eager=True)
+        frontier = nxt
+    on_cycle = seen.where(F.col("start") == F.col("node")).select("node").distinct()
+    deg = node_degrees(dedup)
+    roots = deg.where(F.col("in_deg") == 0).select("node")
+    reach = reachable_nodes(dedup, roots, max_rounds).withColumn("reachable", F.lit(True))
+    return on_cycle.join(reach, "node", "left").select(
+        "node", F.coalesce("reachable", F.lit(False)).alias("reachable")
+    )
