@@ -80,6 +80,10 @@ def node_degrees(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+class _CodeCollision(Exception):
+    """Two ids of one key share a 64-bit code."""
+
+
 def reduce_graph(
     edges: DataFrame,
     keys: Sequence[str] = (),
@@ -88,6 +92,7 @@ def reduce_graph(
     max_depth: int = 100,
     fanout: int = 100_000,
     max_hot_keys: int = 100_000,
+    id_codes: bool = True,
 ) -> DataFrame:
     """Root-to-leaf pairs of ``edges`` (columns ``src``, ``dst`` and ``keys``).
 
@@ -97,72 +102,117 @@ def reduce_graph(
     where edges leave them, so partial results of different keys can be
     merged and reduced again without losing pairs.
 
-    Returns ``(keys..., src, dst)`` with ``src`` the root and ``dst`` the leaf.
+    The walk runs on 64-bit codes of the ids, so shuffles move two longs per
+    frontier row instead of two long strings; ids are decoded at the end.
+    Codes are checked: if two ids of one key share a code, the walk runs on
+    the ids themselves (as it always does with ``id_codes=False``).  Returns ``(keys..., src, dst)`` with ``src`` the
+    root and ``dst`` the leaf.
     """
     keys = list(keys)
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    raw = (
+        edges.select(*keys, "src", "dst")
+        .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    args = (raw, keys, boundary, max_depth, fanout, max_hot_keys)
+    try:
+        if id_codes:
+            try:
+                return _reduce(*args, coded=True)
+            except _CodeCollision:
+                pass
+        return _reduce(*args, coded=False)
+    finally:
+        raw.unpersist()
+
+
+def _reduce(
+    raw: DataFrame,
+    keys: list[str],
+    boundary: DataFrame | None,
+    max_depth: int,
+    fanout: int,
+    max_hot_keys: int,
+    *,
+    coded: bool,
+) -> DataFrame:
+    spark = raw.sparkSession
     n_parts = shuffle_partitions(spark)
 
-    dedup = _distinct_edges(edges, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    n_edges = dedup.count()
-    hot_limit = max(fanout, math.ceil(n_edges / max_hot_keys)) if n_edges else fanout
+    def code(c: Column) -> Column:
+        return F.xxhash64(c) if coded else c
 
-    nodes = node_degrees(dedup, keys)
+    # One row per node: its code, its id and its degrees.  Degrees over the
+    # raw rows: repeats only overstate a degree, which can only add salt
+    # buckets, never change the answer.  Partial aggregation keeps a hot
+    # node at one row per map task in the shuffle.
+    ends = raw.select(
+        *keys,
+        F.explode(
+            F.array(
+                F.struct(F.col("src").alias("id"), F.lit(1).alias("o"), F.lit(0).alias("i")),
+                F.struct(F.col("dst").alias("id"), F.lit(0).alias("o"), F.lit(1).alias("i")),
+            )
+        ).alias("e"),
+    ).select(*keys, "e.id", "e.o", "e.i")
+    group = [*keys, code(F.col("id")).alias("c"), "id"] if coded else [*keys, "id"]
+    nodes = ends.groupBy(*group).agg(
+        F.sum("o").cast("bigint").alias("out_deg"), F.sum("i").cast("bigint").alias("in_deg")
+    )
+    if not coded:
+        nodes = nodes.withColumn("c", F.col("id"))
     if boundary is not None:
         marks = boundary.select(F.col("node").alias("b_node")).distinct().withColumn("stop", F.lit(True))
-        nodes = nodes.join(marks, nodes["node"] == marks["b_node"], "left").drop("b_node")
+        nodes = nodes.join(marks, nodes["id"] == marks["b_node"], "left").drop("b_node")
         nodes = nodes.withColumn("stop", F.coalesce("stop", F.lit(False)))
     else:
         nodes = nodes.withColumn("stop", F.lit(False))
-    nodes = nodes.withColumn(
-        "nsalt",
-        F.when(F.col("out_deg") > hot_limit, F.ceil(F.col("out_deg") / F.lit(hot_limit))).otherwise(F.lit(1)),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-
-    # Salt each edge by its source's bucket count; hot sources come from a
-    # broadcast of at most max_hot_keys rows.
-    hot_src = nodes.where(F.col("out_deg") > hot_limit).select(*keys, F.col("node").alias("h_src"), "nsalt")
-    e = dedup.alias("e").join(
-        F.broadcast(hot_src.alias("h")),
-        _keys_equal("e", "h", keys) + [F.col("e.src") == F.col("h.h_src")],
-        "left",
-    ).select(
-        *[F.col(f"e.{k}") for k in keys],
-        F.col("e.src").alias("src"),
-        F.col("e.dst").alias("dst"),
-        F.pmod(F.xxhash64(F.col("e.dst")), F.coalesce(F.col("h.nsalt"), F.lit(1))).alias("salt"),
+    nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
+    if coded and not nodes.groupBy(*keys, "c").count().where("count > 1").isEmpty():
+        nodes.unpersist()
+        raise _CodeCollision()
+    n_edges = nodes.agg(F.sum("out_deg")).first()[0] or 0
+    hot_limit = max(fanout, math.ceil(n_edges / max_hot_keys))
+
+    # Hot sources (at most max_hot_keys of them) and boundary nodes are the
+    # only nodes whose edges need more than a plain lookup; both come from
+    # this small table.  Without a boundary it holds at most max_hot_keys
+    # rows (see hot_limit) and is broadcast; boundary nodes can be many, and
+    # then it is shuffle-joined.
+    nsalt = F.when(F.col("out_deg") > hot_limit, F.ceil(F.col("out_deg") / F.lit(hot_limit))).otherwise(F.lit(1))
+    special = (
+        nodes.where((F.col("out_deg") > hot_limit) | F.col("stop"))
+        .select(*keys, F.col("c").alias("h_node"), nsalt.cast("int").alias("h_nsalt"), F.col("stop").alias("h_stop"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    lookup = F.broadcast(special) if special.count() <= max_hot_keys else special
 
-    # Look up what each destination is: a leaf, a stop, or a node to expand.
-    info_cols = [
-        F.col("node").alias("i_node"),
-        ((F.col("out_deg") == 0) | F.col("stop")).alias("terminal"),
-        "nsalt",
-    ]
-    hot_dst = nodes.where(F.col("in_deg") > hot_limit).select(*keys, *info_cols)
-    e = e.alias("e").join(
-        F.broadcast(hot_dst.alias("h")),
-        _keys_equal("e", "h", keys) + [F.col("e.dst") == F.col("h.i_node")],
-        "left",
-    ).select("e.*", F.col("h.terminal").alias("h_terminal"), F.col("h.nsalt").alias("h_nsalt"))
-    hot_part = e.where(F.col("h_terminal").isNotNull()).select(
-        *keys, "src", "salt", "dst", F.col("h_terminal").alias("terminal"), F.col("h_nsalt").alias("nsalt")
-    )
-    cold = e.where(F.col("h_terminal").isNull()).drop("h_terminal", "h_nsalt")
-    all_info = nodes.select(*keys, *info_cols)
-    cold_part = cold.alias("e").join(
-        all_info.alias("n"), _keys_equal("e", "n", keys) + [F.col("e.dst") == F.col("n.i_node")], "inner"
-    ).select(*[F.col(f"e.{k}") for k in keys], "e.src", "e.salt", "e.dst", "n.terminal", "n.nsalt")
+    # Edges (as codes) spread over salt buckets of their source, partitioned
+    # and sorted once on (keys, src, salt), so every round shuffles and sorts
+    # only the frontier.  The distinct runs on that same partitioning: the
+    # salt is a function of dst, so no second shuffle is needed.
     salted = (
-        hot_part.unionByName(cold_part)
+        raw.select(*keys, code(F.col("src")).alias("src"), code(F.col("dst")).alias("dst"))
+        .alias("e")
+        .join(lookup.alias("h"), _keys_equal("e", "h", keys) + [F.col("e.src") == F.col("h.h_node")], "left")
+        .select(
+            *[F.col(f"e.{k}") for k in keys],
+            F.col("e.src").alias("src"),
+            F.col("e.dst").alias("dst"),
+            F.pmod(F.xxhash64(F.col("e.dst")), F.coalesce(F.col("h.h_nsalt"), F.lit(1))).alias("salt"),
+            F.coalesce(F.col("h.h_stop"), F.lit(False)).alias("from_stop"),
+        )
         .repartition(n_parts, *keys, "src", "salt")
+        .distinct()
+        .sortWithinPartitions(*keys, "src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    salted.count()
 
-    frontier = nodes.where(((F.col("in_deg") == 0) | F.col("stop")) & (F.col("out_deg") > 0)).select(
-        *keys, F.col("node").alias("root"), "node", "nsalt"
-    )
+    starts = ((F.col("in_deg") == 0) | F.col("stop")) & (F.col("out_deg") > 0)
+    frontier = nodes.where(starts).select(*keys, F.col("c").alias("root"), F.col("c").alias("node"))
 
     found: list[DataFrame] = []
     depth = 0
@@ -172,36 +222,68 @@ def reduce_graph(
             raise ReachableCycleError(
                 f"graph reduction did not finish in {max_depth} rounds: a root reaches a cycle"
             )
-        expanded = frontier.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)))
+        # Past the first hop a boundary node is a leaf: its edges are not walked.
+        walkable = salted if depth == 1 else salted.where(~F.col("from_stop"))
+        info = frontier.alias("f").join(
+            lookup.alias("h"), _keys_equal("f", "h", keys) + [F.col("f.node") == F.col("h.h_node")], "left"
+        )
+        stops_here = F.coalesce(F.col("h.h_stop"), F.lit(False)) & F.lit(depth > 1)
+        buckets = F.when(stops_here, F.lit(1)).otherwise(F.coalesce(F.col("h.h_nsalt"), F.lit(1)))
+        expanded = info.select(
+            *[F.col(f"f.{k}") for k in keys],
+            F.col("f.root").alias("root"),
+            F.col("f.node").alias("node"),
+            (buckets > 1).alias("hot"),
+            F.explode(F.sequence(F.lit(0).cast("bigint"), (buckets - 1).cast("bigint"))).alias("salt"),
+        )
+        joined = expanded.alias("x").join(
+            walkable.alias("s"),
+            _keys_equal("x", "s", keys) + [F.col("x.node") == F.col("s.src"), F.col("x.salt") == F.col("s.salt")],
+            "left",
+        )
+        # No edge out of a single-bucket node: it is a leaf.  An empty bucket
+        # of a hot node says nothing, as the node has edges in other buckets.
+        leaf = F.col("s.src").isNull()
         step = (
-            expanded.alias("f")
-            .join(
-                salted.alias("s"),
-                _keys_equal("f", "s", keys)
-                + [F.col("f.node") == F.col("s.src"), F.col("f.salt") == F.col("s.salt")],
-            )
+            joined.where(~(leaf & F.col("x.hot")))
             .select(
-                *[F.col(f"f.{k}") for k in keys],
-                F.col("f.root").alias("root"),
-                F.col("s.dst").alias("node"),
-                F.col("s.terminal").alias("terminal"),
-                F.col("s.nsalt").alias("nsalt"),
+                *[F.col(f"x.{k}") for k in keys],
+                F.col("x.root").alias("root"),
+                F.when(leaf, F.col("x.node")).otherwise(F.col("s.dst")).alias("node"),
+                leaf.alias("terminal"),
             )
             .distinct()
             .checkpoint(eager=True)
         )
-        found.append(step.where("terminal").select(*keys, F.col("root").alias("src"), F.col("node").alias("dst")))
-        frontier = step.where(~F.col("terminal")).select(*keys, "root", "node", "nsalt")
+        if depth > 1:
+            found.append(step.where("terminal").select(*keys, F.col("root").alias("src"), F.col("node").alias("dst")))
+        frontier = step.where(~F.col("terminal")).select(*keys, "root", "node")
         if frontier.isEmpty():
             break
 
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    result = result.distinct().checkpoint(eager=True)
+    if found:
+        result = found[0]
+        for part in found[1:]:
+            result = result.unionByName(part)
+        result = result.distinct()
+    else:
+        result = frontier.select(*keys, F.col("root").alias("src"), F.col("node").alias("dst"))
+    if coded:
+        # Decode: roots and leaves are small slices of the node table.
+        roots = nodes.where(starts).select(*keys, F.col("c").alias("r_c"), F.col("id").alias("r_id"))
+        leaves = nodes.where((F.col("out_deg") == 0) | F.col("stop")).select(
+            *keys, F.col("c").alias("l_c"), F.col("id").alias("l_id")
+        )
+        result = (
+            result.alias("p")
+            .join(roots.alias("r"), _keys_equal("p", "r", keys) + [F.col("p.src") == F.col("r.r_c")])
+            .join(leaves.alias("l"), _keys_equal("p", "l", keys) + [F.col("p.dst") == F.col("l.l_c")])
+            .select(*[F.col(f"p.{k}") for k in keys], F.col("r.r_id").alias("src"), F.col("l.l_id").alias("dst"))
+        )
+    result = result.checkpoint(eager=True)
     salted.unpersist()
+    special.unpersist()
     nodes.unpersist()
-    dedup.unpersist()
     return result
 
 

@@ -106,6 +106,8 @@ def test_random_dags_match_brute_force(spark, seed):
     assert pairs(graph.reduce_graph(df)) == want
     # Heavy salting (every node with more than one out-edge is split) gives the same answer.
     assert pairs(graph.reduce_graph(df, fanout=1, max_hot_keys=1_000_000)) == want
+    # So does the walk on the ids themselves instead of their 64-bit codes.
+    assert pairs(graph.reduce_graph(df, fanout=2, id_codes=False)) == want
 
 
 @pytest.mark.parametrize("seed", [4, 5])
@@ -116,6 +118,9 @@ def test_two_level_equals_global(spark, seed):
     df = edge_frame(spark, keyed, extra=["partition"])
     got = pairs(graph.reduce_two_level(df, "partition", prune=False))
     assert got == brute_reduce(edges)
+    keyed_uncoded = graph.reduce_graph(df, ["partition"], id_codes=False)
+    keyed_coded = graph.reduce_graph(df, ["partition"])
+    assert pairs(keyed_uncoded, ("partition", "src", "dst")) == pairs(keyed_coded, ("partition", "src", "dst"))
 
 
 def test_reduce_by_key_keeps_keys_apart(spark):
