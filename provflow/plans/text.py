@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from provflow.functions import text as tx
 from provflow.functions.ids import line_id, token_id
 from provflow.operators import routing
-from provflow.operators.capture import Capture, distinct_lines, entity_nodes, traced_count
+from provflow.operators.capture import Capture, activity_nodes, distinct_lines, entity_nodes, traced_count
 from provflow.operators.ordered import ordered_scan
 from provflow.plans.lineage import hashtag_lineage
 from provflow.session import scratch_path
@@ -70,6 +70,25 @@ def token_entity_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return entity_nodes(tags, "tid", key=F.col("tag"), value=F.lit(1))
 
 
+# The function each stage of a traced count runs, as recorded on its activity nodes.
+STAGE_FUNCTIONS = {"map": "tokenize", "partial": "partial_sum", "final": "final_sum"}
+
+
+def hashtag_activity_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every activity of the traced hashtag count (map call, partial or final sum)
+    as an activity node whose ``function`` attribute names what it ran."""
+    capture = traced_count(text_lines(spark, data_dir), "hashtag")
+    acts = capture.edges.select("activity", "stage").distinct()
+    parts = [
+        activity_nodes(acts.where(F.col("stage") == stage), "activity", function)
+        for stage, function in STAGE_FUNCTIONS.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def _messages(capture: Capture, strategy: str, n_partitions: int, fixed_partition: int) -> DataFrame:
     routed = routing.route(capture.edges, strategy, n_partitions, fixed_partition)
     return routing.group_notifications(routed, extra=("partition",))

@@ -126,3 +126,16 @@ def test_plain_counts_ignore_sanitizing(spark):
     tags = df.dropDuplicates(["file", "offset"]).select(F.explode(tx.hashtags("line", sanitized=False)).alias("t"))
     got = {r["t"] for r in tags.collect()}
     assert '#"q"' in got and "\\#w" not in got
+
+
+def test_activity_nodes_cover_every_activity(spark, tmp_path):
+    from provflow.plans.text import STAGE_FUNCTIONS
+    from provflow.operators.capture import activity_nodes
+
+    capture = traced_count(lines_df(spark), "hashtag")
+    acts = capture.edges.select("activity", "stage").distinct()
+    nodes = activity_nodes(acts, "activity", "f")
+    assert nodes.count() == acts.select("activity").distinct().count()
+    assert set(STAGE_FUNCTIONS) == {r["stage"] for r in acts.select("stage").distinct().collect()}
+    row = nodes.first()
+    assert row["node_type"] == "ACTIVITY" and row["attributes"] == {"function": "f"}
