@@ -80,8 +80,9 @@ def node_degrees(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-class _CodeCollision(Exception):
-    """Two ids of one key share a 64-bit code."""
+# Below this many edges the walk runs on the ids: decoding would cost more
+# than the narrower shuffles save.
+MIN_CODED_EDGES = 200_000
 
 
 def reduce_graph(
@@ -92,7 +93,7 @@ def reduce_graph(
     max_depth: int = 100,
     fanout: int = 100_000,
     max_hot_keys: int = 100_000,
-    id_codes: bool = True,
+    id_codes: bool | None = None,
 ) -> DataFrame:
     """Root-to-leaf pairs of ``edges`` (columns ``src``, ``dst`` and ``keys``).
 
@@ -102,47 +103,22 @@ def reduce_graph(
     where edges leave them, so partial results of different keys can be
     merged and reduced again without losing pairs.
 
-    The walk runs on 64-bit codes of the ids, so shuffles move two longs per
-    frontier row instead of two long strings; ids are decoded at the end.
-    Codes are checked: if two ids of one key share a code, the walk runs on
-    the ids themselves (as it always does with ``id_codes=False``).  Returns ``(keys..., src, dst)`` with ``src`` the
-    root and ``dst`` the leaf.
+    On large graphs the walk runs on 64-bit codes of the ids, so shuffles
+    move two longs per frontier row instead of two long strings, and ids are
+    decoded at the end.  Codes are checked: if two ids of one key share a
+    code, the walk runs on the ids themselves.  ``id_codes`` forces the
+    choice (``None``: codes from ``MIN_CODED_EDGES`` edges on).  Returns
+    ``(keys..., src, dst)`` with ``src`` the root and ``dst`` the leaf.
     """
     keys = list(keys)
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    n_parts = shuffle_partitions(spark)
     raw = (
         edges.select(*keys, "src", "dst")
         .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    args = (raw, keys, boundary, max_depth, fanout, max_hot_keys)
-    try:
-        if id_codes:
-            try:
-                return _reduce(*args, coded=True)
-            except _CodeCollision:
-                pass
-        return _reduce(*args, coded=False)
-    finally:
-        raw.unpersist()
-
-
-def _reduce(
-    raw: DataFrame,
-    keys: list[str],
-    boundary: DataFrame | None,
-    max_depth: int,
-    fanout: int,
-    max_hot_keys: int,
-    *,
-    coded: bool,
-) -> DataFrame:
-    spark = raw.sparkSession
-    n_parts = shuffle_partitions(spark)
-
-    def code(c: Column) -> Column:
-        return F.xxhash64(c) if coded else c
 
     # One row per node: its code, its id and its degrees.  Degrees over the
     # raw rows: repeats only overstate a degree, which can only add salt
@@ -157,12 +133,9 @@ def _reduce(
             )
         ).alias("e"),
     ).select(*keys, "e.id", "e.o", "e.i")
-    group = [*keys, code(F.col("id")).alias("c"), "id"] if coded else [*keys, "id"]
-    nodes = ends.groupBy(*group).agg(
+    nodes = ends.groupBy(*keys, F.xxhash64("id").alias("code"), "id").agg(
         F.sum("o").cast("bigint").alias("out_deg"), F.sum("i").cast("bigint").alias("in_deg")
     )
-    if not coded:
-        nodes = nodes.withColumn("c", F.col("id"))
     if boundary is not None:
         marks = boundary.select(F.col("node").alias("b_node")).distinct().withColumn("stop", F.lit(True))
         nodes = nodes.join(marks, nodes["id"] == marks["b_node"], "left").drop("b_node")
@@ -170,29 +143,43 @@ def _reduce(
     else:
         nodes = nodes.withColumn("stop", F.lit(False))
     nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
-    if coded and not nodes.groupBy(*keys, "c").count().where("count > 1").isEmpty():
-        nodes.unpersist()
-        raise _CodeCollision()
-    n_edges = nodes.agg(F.sum("out_deg")).first()[0] or 0
+    # One job: the edge count and the largest number of ids behind one code.
+    stats = (
+        nodes.groupBy(*keys, "code")
+        .agg(F.count(F.lit(1)).alias("ids"), F.sum("out_deg").alias("o"))
+        .agg(F.max("ids").alias("ids"), F.sum("o").alias("o"))
+        .first()
+    )
+    n_edges = stats["o"] or 0
+    collision = (stats["ids"] or 0) > 1
+    coded = (n_edges >= MIN_CODED_EDGES if id_codes is None else id_codes) and not collision
+    nodes = nodes.withColumn("c", F.col("code") if coded else F.col("id"))
+
+    def code(c: Column) -> Column:
+        return F.xxhash64(c) if coded else c
+
     hot_limit = max(fanout, math.ceil(n_edges / max_hot_keys))
 
     # Hot sources (at most max_hot_keys of them) and boundary nodes are the
     # only nodes whose edges need more than a plain lookup; both come from
     # this small table.  Without a boundary it holds at most max_hot_keys
     # rows (see hot_limit) and is broadcast; boundary nodes can be many, and
-    # then it is shuffle-joined.
+    # then it is shuffle-joined unless it proves small.
     nsalt = F.when(F.col("out_deg") > hot_limit, F.ceil(F.col("out_deg") / F.lit(hot_limit))).otherwise(F.lit(1))
     special = (
         nodes.where((F.col("out_deg") > hot_limit) | F.col("stop"))
         .select(*keys, F.col("c").alias("h_node"), nsalt.cast("int").alias("h_nsalt"), F.col("stop").alias("h_stop"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    lookup = F.broadcast(special) if special.count() <= max_hot_keys else special
+    if boundary is None or special.count() <= max_hot_keys:
+        lookup = F.broadcast(special)
+    else:
+        lookup = special
 
-    # Edges (as codes) spread over salt buckets of their source, partitioned
-    # and sorted once on (keys, src, salt), so every round shuffles and sorts
-    # only the frontier.  The distinct runs on that same partitioning: the
-    # salt is a function of dst, so no second shuffle is needed.
+    # Edges spread over salt buckets of their source, partitioned and sorted
+    # once on (keys, src, salt), so every round shuffles and sorts only the
+    # frontier.  The distinct runs on that same partitioning: the salt is a
+    # function of dst, so no second shuffle is needed.
     salted = (
         raw.select(*keys, code(F.col("src")).alias("src"), code(F.col("dst")).alias("dst"))
         .alias("e")
@@ -209,7 +196,6 @@ def _reduce(
         .sortWithinPartitions(*keys, "src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    salted.count()
 
     starts = ((F.col("in_deg") == 0) | F.col("stop")) & (F.col("out_deg") > 0)
     frontier = nodes.where(starts).select(*keys, F.col("c").alias("root"), F.col("c").alias("node"))
@@ -219,6 +205,8 @@ def _reduce(
     while True:
         depth += 1
         if depth > max_depth:
+            for cached in (salted, special, nodes, raw):
+                cached.unpersist()
             raise ReachableCycleError(
                 f"graph reduction did not finish in {max_depth} rounds: a root reaches a cycle"
             )
@@ -284,6 +272,7 @@ def _reduce(
     salted.unpersist()
     special.unpersist()
     nodes.unpersist()
+    raw.unpersist()
     return result
 
 

@@ -65,8 +65,9 @@ SMALL = [
 
 
 @pytest.mark.parametrize("given,expected", SMALL)
-def test_small_graphs(spark, given, expected):
-    got = pairs(graph.reduce_graph(edge_frame(spark, parse(given))))
+@pytest.mark.parametrize("id_codes", [False, True])
+def test_small_graphs(spark, given, expected, id_codes):
+    got = pairs(graph.reduce_graph(edge_frame(spark, parse(given)), id_codes=id_codes))
     assert got == set(parse(expected))
 
 
@@ -104,8 +105,10 @@ def test_random_dags_match_brute_force(spark, seed):
     rng.shuffle(noisy)
     df = edge_frame(spark, noisy).repartition(5)
     assert pairs(graph.reduce_graph(df)) == want
+    # The walk on 64-bit codes of the ids gives the same answer.
+    assert pairs(graph.reduce_graph(df, id_codes=True)) == want
     # Heavy salting (every node with more than one out-edge is split) gives the same answer.
-    assert pairs(graph.reduce_graph(df, fanout=1, max_hot_keys=1_000_000)) == want
+    assert pairs(graph.reduce_graph(df, fanout=1, max_hot_keys=1_000_000, id_codes=True)) == want
     # So does the walk on the ids themselves instead of their 64-bit codes.
     assert pairs(graph.reduce_graph(df, fanout=2, id_codes=False)) == want
 
@@ -119,7 +122,7 @@ def test_two_level_equals_global(spark, seed):
     got = pairs(graph.reduce_two_level(df, "partition", prune=False))
     assert got == brute_reduce(edges)
     keyed_uncoded = graph.reduce_graph(df, ["partition"], id_codes=False)
-    keyed_coded = graph.reduce_graph(df, ["partition"])
+    keyed_coded = graph.reduce_graph(df, ["partition"], id_codes=True)
     assert pairs(keyed_uncoded, ("partition", "src", "dst")) == pairs(keyed_coded, ("partition", "src", "dst"))
 
 
