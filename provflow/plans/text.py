@@ -245,7 +245,8 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str, support: float = 0.0
     """
     tags = _lines(spark, data_dir).select(F.explode(tx.hashtags("line", sanitized=False)).alias("tag"))
     counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total"))
-    return counts.crossJoin(total).where(F.col("n") >= F.col("total") * F.lit(support)).select(
+    # The total is a scalar subquery, evaluated once.
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.where(F.col("n") >= total * F.lit(support)).select(
         "tag", F.col("n").cast("double").alias("n_est")
     )
