@@ -217,19 +217,26 @@ class SnapshotJob:
 
 
 def start_reduce_parallel(
-    stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, max_depth: int = 100
+    stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, max_depth: int = 100,
+    atomic_groups: bool = False,
 ) -> StreamingQuery:
     """Main job: accepted edges keyed by partition, merged, reduced, pruned.
 
-    Per micro-batch it also records, per partition, the pairs a local
-    reduction of that batch emits and the idle-map pairs it would prune.
+    Per micro-batch it records, per partition, the pairs a local reduction
+    of that batch emits and the idle-map pairs it would prune.  The snapshot
+    merges the forwarded, deduplicated edges of all partitions and reduces
+    them once; with ``atomic_groups`` (every interior node's edges arrive in
+    one message, none repeated) it reduces per partition first, keeping the
+    nodes partitions share, and then merges.  Both give the same pairs.
     """
     spark = stream.sparkSession
     stats = BatchStore(spark, f"{out.rstrip('/')}/local_stats")
 
     def snapshot(stored: DataFrame) -> DataFrame:
         edges = stored.select("partition", "src", "dst").distinct()
-        return graph.reduce_two_level(edges, "partition", max_depth=max_depth)
+        if atomic_groups:
+            return graph.reduce_two_level(edges, "partition", max_depth=max_depth)
+        return graph.prune_idle_maps(graph.reduce_graph(edges.select("src", "dst"), max_depth=max_depth))
 
     job = SnapshotJob(spark, out, _notification_edges, snapshot, text_pairs=True)
 
