@@ -139,3 +139,23 @@ def test_activity_nodes_cover_every_activity(spark, tmp_path):
     assert set(STAGE_FUNCTIONS) == {r["stage"] for r in acts.select("stage").distinct().collect()}
     row = nodes.first()
     assert row["node_type"] == "ACTIVITY" and row["attributes"] == {"function": "f"}
+
+
+def test_kafka_records_map_to_raw_notifications(spark):
+    from provflow.sources.connectors import kafka_records_to_raw
+
+    # A made-up frame shaped like the Kafka source's rows.
+    records = spark.createDataFrame(
+        [(b"line", b'{"sourceId":"a","destId":"b","edgeType":"used","partition":"2"}', "lineage.capture", 2, 17, None)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    raw = kafka_records_to_raw(records)
+    assert raw.columns == ["source", "kafka_partition", "position", "ts", "msg_key", "value"]
+    edges = notification_edges(raw).collect()
+    assert [(e["src"], e["dst"], e["partition"]) for e in edges] == [("a", "b", "2")]
+
+
+def test_key_notifications(spark):
+    df = spark.createDataFrame([("1",), ("2",)], "partition string")
+    assert [r["key"] for r in routing.key_notifications(df).collect()] == ["1", "2"]
+    assert {r["key"] for r in routing.key_notifications(df, None).collect()} == {"all"}
