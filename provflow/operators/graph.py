@@ -338,20 +338,90 @@ def reduce_to_inputs(
     return reduce_graph(edges, keys, max_depth=max_depth).where(is_input(F.col("dst")))
 
 
-def reduce_incremental(old_pairs: DataFrame, new_pairs: DataFrame) -> DataFrame:
-    """Changes ``(op, src, dst)`` that turn one reduced graph into another.
+def reduce_incremental(old_pairs: DataFrame, new_pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Changes ``(op, keys, src, dst)`` that turn one reduced graph into another.
 
     ``+`` for a pair only in ``new_pairs``, ``-`` for a pair only in
     ``old_pairs``; one full outer join on both ids.
     """
-    o = old_pairs.select("src", "dst").distinct().withColumn("in_old", F.lit(True))
-    n = new_pairs.select("src", "dst").distinct().withColumn("in_new", F.lit(True))
-    both = o.join(n, ["src", "dst"], "full_outer")
+    cols = [*keys, "src", "dst"]
+    o = old_pairs.select(*cols).distinct().withColumn("in_old", F.lit(True))
+    n = new_pairs.select(*cols).distinct().withColumn("in_new", F.lit(True))
+    both = o.join(n, cols, "full_outer")
     return both.where(F.col("in_old").isNull() | F.col("in_new").isNull()).select(
-        F.when(F.col("in_new"), F.lit("+")).otherwise(F.lit("-")).alias("op"), "src", "dst"
+        F.when(F.col("in_new"), F.lit("+")).otherwise(F.lit("-")).alias("op"), *cols
     )
 
 
+def _reach(edges: DataFrame, seeds: DataFrame, keys: Sequence[str], forward: bool, max_rounds: int) -> DataFrame:
+    """``(keys, node)`` of every node reachable from ``seeds`` (seeds included),
+    following edges forward (src -> dst) or backward (dst -> src).
+
+    Breadth-first over nodes, not paths: each round joins the newly reached
+    nodes to their edges and drops those already reached.
+    """
+    keys = list(keys)
+    here, there = ("src", "dst") if forward else ("dst", "src")
+    steps = edges.select(*keys, F.col(here).alias("node"), F.col(there).alias("next"))
+    reached = seeds.select(*keys, "node").distinct().checkpoint(eager=True)
+    frontier = reached
+    for _ in range(max_rounds):
+        nxt = (
+            frontier.alias("f")
+            .join(steps.alias("e"), _keys_equal("f", "e", keys) + [F.col("f.node") == F.col("e.node")])
+            .select(*[F.col(f"f.{k}") for k in keys], F.col("e.next").alias("node"))
+            .distinct()
+            .alias("n")
+            .join(reached.alias("r"), _keys_equal("n", "r", keys) + [F.col("n.node") == F.col("r.node")], "left_anti")
+            .checkpoint(eager=True)
+        )
+        if nxt.isEmpty():
+            return reached
+        reached = reached.unionByName(nxt).checkpoint(eager=True)
+        frontier = nxt
+    raise ReachableCycleError(f"reachability did not settle in {max_rounds} rounds")
+
+
+def fold_edges(
+    old_edges: DataFrame,
+    old_pairs: DataFrame,
+    new_edges: DataFrame,
+    keys: Sequence[str] = (),
+    *,
+    max_depth: int = 100,
+) -> DataFrame:
+    """The reduced graph of ``old_edges`` plus ``new_edges``, given
+    ``old_pairs``, the reduced graph of ``old_edges``.
+
+    Only roots whose walks can change are walked again: roots that reach the
+    source of a new edge.  Every other root keeps its pairs, since its paths
+    use old edges only and end at the same leaves; roots that gain an
+    incoming edge lose theirs.  The work grows with the part of the graph
+    the new edges touch, not with the whole graph.
+    """
+    keys = list(keys)
+    ensure_checkpoint_dir(old_edges.sparkSession)
+    cols = [*keys, "src", "dst"]
+    old = _distinct_edges(old_edges, keys)
+    fresh = _distinct_edges(new_edges, keys).join(old, cols, "left_anti").checkpoint(eager=True)
+    every = old.unionByName(fresh)
+    touched = fresh.select(*keys, F.col("src").alias("node")).distinct()
+    ancestors = _reach(every, touched, keys, forward=False, max_rounds=max_depth)
+    dsts = every.select(*keys, F.col("dst").alias("node")).distinct()
+    affected = ancestors.join(dsts, [*keys, "node"], "left_anti").checkpoint(eager=True)
+    lost = fresh.select(*keys, F.col("dst").alias("node")).distinct()
+    below = _reach(every, affected, keys, forward=True, max_rounds=max_depth)
+    sub = every.alias("e").join(
+        below.alias("b"), _keys_equal("e", "b", keys) + [F.col("e.src") == F.col("b.node")], "left_semi"
+    )
+    rewalked = reduce_graph(sub, keys, max_depth=max_depth)
+    dropped = affected.unionByName(lost).distinct()
+    kept = old_pairs.select(*cols).alias("p").join(
+        dropped.alias("d"), _keys_equal("p", "d", keys) + [F.col("p.src") == F.col("d.node")], "left_anti"
+    )
+    return kept.unionByName(rewalked.select(*cols)).distinct().checkpoint(eager=True)
+
+
 def _peel(edges: DataFrame, max_rounds: int) -> DataFrame:
     """Edges left after repeatedly removing nodes without incoming or outgoing edges.
 

@@ -161,3 +161,26 @@ def test_cycle_nodes(spark):
     got = {(row["node"], row["reachable"]) for row in graph.cycle_nodes(edge_frame(spark, edges)).collect()}
     assert got == {("a", True), ("b", True), ("c", False), ("d", False), ("e", False)}
     assert graph.cycle_nodes(edge_frame(spark, parse("a>b, b>c"))).count() == 0
+
+
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_fold_edges_equals_full_reduction(spark, seed):
+    rng = random.Random(seed)
+    edges = random_dag(rng, 35, 80)
+    rng.shuffle(edges)
+    cut = rng.randrange(20, 60)
+    old_edges, new_edges = edges[:cut], edges[cut:] + edges[:5]  # some new rows repeat old ones
+    old_pairs = graph.reduce_graph(edge_frame(spark, old_edges))
+    folded = graph.fold_edges(edge_frame(spark, old_edges), old_pairs, edge_frame(spark, new_edges))
+    assert pairs(folded) == brute_reduce(edges)
+
+
+def test_fold_edges_per_key(spark):
+    old = [("a", "b", "0"), ("b", "c", "0"), ("x", "y", "1")]
+    new = [("r", "a", "0"), ("c", "d", "0"), ("y", "z", "0")]
+    old_pairs = graph.reduce_graph(edge_frame(spark, old, extra=["partition"]), ["partition"])
+    folded = graph.fold_edges(
+        edge_frame(spark, old, extra=["partition"]), old_pairs, edge_frame(spark, new, extra=["partition"]), ["partition"]
+    )
+    got = pairs(folded, ("partition", "src", "dst"))
+    assert got == {("0", "r", "d"), ("1", "x", "y"), ("0", "y", "z")}
