@@ -216,6 +216,58 @@ class SnapshotJob:
         return self.versions.latest()
 
 
+class FoldingJob:
+    """Fold every micro-batch's distinct edges into the stored reduced graph.
+
+    The reduced graph is versioned by batch.  A batch reads the edges of the
+    batches its predecessor version covers plus that version, and walks
+    again only the roots its new edges touch (:func:`graph.fold_edges`), so
+    its work grows with what the batch changes, not with the whole graph.
+    ``finish`` (idle-map pruning, an input test) shapes the published
+    snapshot.  A retried batch recomputes the same versions from the same
+    stored inputs.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        out: str,
+        prepare: Callable[[DataFrame], DataFrame],
+        keys: tuple[str, ...] = (),
+        finish: Callable[[DataFrame], DataFrame] | None = None,
+        text_pairs: bool = False,
+        max_depth: int = 100,
+    ):
+        self.spark = spark
+        self.out = out.rstrip("/")
+        self.inbox = BatchStore(spark, f"{self.out}/ingested")
+        self.reduced = PairStore(spark, f"{self.out}/reduced")
+        self.versions = PairStore(spark, f"{self.out}/snapshots")
+        self.prepare, self.keys, self.text_pairs, self.max_depth = prepare, list(keys), text_pairs, max_depth
+        self.finish = finish or (lambda pairs: pairs)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        cols = [*self.keys, "src", "dst"]
+        self.inbox.write(batch_id, self.prepare(batch).select(*cols).distinct())
+        earlier = [v for v in self.reduced.versions() if v < batch_id]
+        base = earlier[-1] if earlier else None
+        new = self.inbox.read(after=base, upto=batch_id)
+        if base is None:
+            pairs = graph.reduce_graph(new, self.keys, max_depth=self.max_depth)
+        else:
+            pairs = graph.fold_edges(
+                self.inbox.read(upto=base), self.reduced.read_version(base), new, self.keys,
+                max_depth=self.max_depth,
+            )
+        self.reduced.write_version(batch_id, pairs)
+        self.versions.write_version(batch_id, self.finish(self.reduced.read_version(batch_id)))
+        if self.text_pairs:
+            write_pairs_text(self.versions.read_version(batch_id), f"{self.out}/text/v={batch_id:012d}")
+
+    def latest(self) -> DataFrame | None:
+        return self.versions.latest()
+
+
 def start_reduce_parallel(
     stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, max_depth: int = 100,
     atomic_groups: bool = False,
@@ -232,13 +284,17 @@ def start_reduce_parallel(
     spark = stream.sparkSession
     stats = BatchStore(spark, f"{out.rstrip('/')}/local_stats")
 
-    def snapshot(stored: DataFrame) -> DataFrame:
-        edges = stored.select("partition", "src", "dst").distinct()
-        if atomic_groups:
+    if atomic_groups:
+
+        def snapshot(stored: DataFrame) -> DataFrame:
+            edges = stored.select("partition", "src", "dst").distinct()
             return graph.reduce_two_level(edges, "partition", max_depth=max_depth)
-        return graph.prune_idle_maps(graph.reduce_graph(edges.select("src", "dst"), max_depth=max_depth))
 
-    job = SnapshotJob(spark, out, _notification_edges, snapshot, text_pairs=True)
+        job = SnapshotJob(spark, out, _notification_edges, snapshot, text_pairs=True)
+    else:
+        job = FoldingJob(
+            spark, out, _notification_edges, finish=graph.prune_idle_maps, text_pairs=True, max_depth=max_depth
+        )
 
     def each(batch: DataFrame, batch_id: int) -> None:
         accepted = _accepted(batch)
@@ -262,13 +318,10 @@ def start_reduce_serial(
     """One never-cleared graph per partition; pruned, or kept to paths ending at inputs."""
     spark = stream.sparkSession
 
-    def snapshot(stored: DataFrame) -> DataFrame:
-        edges = stored.select("partition", "src", "dst").distinct()
-        if inputs_only:
-            return graph.reduce_to_inputs(edges, ["partition"], is_input=is_input)
-        return graph.prune_idle_maps(graph.reduce_graph(edges, ["partition"]))
+    def finish(pairs: DataFrame) -> DataFrame:
+        return pairs.where(is_input(F.col("dst"))) if inputs_only else graph.prune_idle_maps(pairs)
 
-    job = SnapshotJob(spark, out, _notification_edges, snapshot)
+    job = FoldingJob(spark, out, _notification_edges, keys=("partition",), finish=finish)
     return _start(stream, checkpoint, lambda b, i: job(_accepted(b), i), trigger)
 
 
@@ -318,11 +371,8 @@ def start_global_reduce(
         col = "line" if "line" in batch.columns else "value"
         return batch.select(parse_pair(F.col(col)).alias("p")).where("p.ok").select("p.src", "p.dst").distinct()
 
-    def snapshot(stored: DataFrame) -> DataFrame:
-        pairs = graph.reduce_graph(stored.select("src", "dst").distinct())
-        return graph.prune_idle_maps(pairs) if prune else pairs
-
-    job = SnapshotJob(spark, out, prepare, snapshot, text_pairs=True)
+    finish = graph.prune_idle_maps if prune else None
+    job = FoldingJob(spark, out, prepare, finish=finish, text_pairs=True)
     return _start(pair_stream, checkpoint, job, trigger)
 
 
