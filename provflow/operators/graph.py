@@ -3,26 +3,29 @@ direct pairs that join each root (a result, never a destination) to each leaf
 (an original input, never a source).
 
 The reduction is a breadth-first walk from every root, written as a loop of
-equi-joins: each round joins the frontier ``(root, node)`` to the edges that
-leave ``node``, keeps rows that reached a leaf, and carries the rest, made
-distinct, into the next round.  Per-round ``distinct`` keeps diamonds from
+equi-joins: each round left-joins the frontier ``(root, node)`` to the edges
+that leave ``node``; a node without such edges is a leaf and yields a pair,
+the others carry the walk on.  Per-round ``distinct`` keeps diamonds from
 multiplying paths; a reliable checkpoint per round cuts the lineage.
 
 Scale measures:
 
+* Co-location.  The edge table is partitioned and sorted once on
+  ``(keys, src, salt)`` and cached; every round shuffles and sorts only the
+  frontier, and the sort-merge join reads the edge table as it lies.
+* Narrow rows.  On large graphs the walk runs on 64-bit codes of the ids;
+  the degree aggregation counts the ids behind each code, and a collision
+  makes the walk run on the ids themselves.  Ids are decoded at the end
+  from the node table's roots and leaves.
 * Hot sources.  One node may own a third of all edges (the sum of a frequent
   key).  Every node whose out-degree exceeds ``fanout`` gets its edges spread
   over ``ceil(out_degree / fanout)`` salt buckets, and frontier rows for that
   node are replicated once per bucket, so no task joins more than ``fanout``
-  edges of one node.
-* Hot destinations.  Looking up each edge's destination (is it a leaf?) is a
-  join on ``dst``; destinations with in-degree over ``fanout`` are looked up
-  through a broadcast, the rest through a shuffle join.
-* Broadcast bounds.  ``fanout`` is raised to ``ceil(|E| / max_hot_keys)``, so
-  at most ``max_hot_keys`` nodes can be hot and the broadcast tables hold at
-  most that many rows.
-* Co-location.  The salted edge table is hash partitioned on
-  ``(keys, src, salt)`` once; every round shuffles only the frontier.
+  edges of one node.  ``fanout`` is raised to ``ceil(|E| / max_hot_keys)``,
+  so at most ``max_hot_keys`` nodes are hot and their broadcast table is
+  bounded.
+* Increments.  :func:`fold_edges` adds edges to a reduced graph by walking
+  again only the roots that reach a new edge.
 
 The result does not depend on arrival order, grouping, duplicates or
 partitioning.  A cycle that a root reaches keeps the frontier alive forever;
