@@ -21,6 +21,9 @@ _DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Iterative jobs checkpoint every round; let Spark remove the files of
+    # checkpoints nothing refers to any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
