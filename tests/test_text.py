@@ -61,14 +61,18 @@ def test_read_lines_many_splits(spark, tmp_path):
     folder.mkdir()
     lines = [("ü" * (i % 7)) + f"line {i}" for i in range(20_000)]
     (folder / "big.log").write_bytes(("\n".join(lines) + "\n").encode("utf-8"))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
-    try:
-        df = read_lines(spark, str(folder))
-        got = sorted((r["offset"], r["line"]) for r in df.collect())
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     want, off = [], 0
     for line in lines:
         want.append((off, line))
         off += len(line.encode("utf-8")) + 1
-    assert got == want
+    # Small Arrow batches make runs of one split continue across batches.
+    for batch_rows in ("10000", "97"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        try:
+            df = read_lines(spark, str(folder))
+            got = sorted((r["offset"], r["line"]) for r in df.collect())
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        assert got == want
