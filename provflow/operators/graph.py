@@ -392,6 +392,7 @@ def fold_edges(
     keys: Sequence[str] = (),
     *,
     max_depth: int = 100,
+    recompute_share: float = 0.5,
 ) -> DataFrame:
     """The reduced graph of ``old_edges`` plus ``new_edges``, given
     ``old_pairs``, the reduced graph of ``old_edges``.
@@ -400,18 +401,27 @@ def fold_edges(
     source of a new edge.  Every other root keeps its pairs, since its paths
     use old edges only and end at the same leaves; roots that gain an
     incoming edge lose theirs.  The work grows with the part of the graph
-    the new edges touch, not with the whole graph.
+    the new edges touch, not with the whole graph.  When at least
+    ``recompute_share`` of all roots are touched, walking everything once
+    is cheaper than the targeted walk, and gives the same pairs.
     """
     keys = list(keys)
     ensure_checkpoint_dir(old_edges.sparkSession)
     cols = [*keys, "src", "dst"]
-    old = _distinct_edges(old_edges, keys)
+    # Every round of both walks reads the edge table: deduplicate it once.
+    old = _distinct_edges(old_edges, keys).persist(StorageLevel.MEMORY_AND_DISK)
     fresh = _distinct_edges(new_edges, keys).join(old, cols, "left_anti").checkpoint(eager=True)
-    every = old.unionByName(fresh)
+    every = old.unionByName(fresh).persist(StorageLevel.MEMORY_AND_DISK)
     touched = fresh.select(*keys, F.col("src").alias("node")).distinct()
     ancestors = _reach(every, touched, keys, forward=False, max_rounds=max_depth)
     dsts = every.select(*keys, F.col("dst").alias("node")).distinct()
     affected = ancestors.join(dsts, [*keys, "node"], "left_anti").checkpoint(eager=True)
+    n_roots = every.select(*keys, F.col("src").alias("node")).distinct().join(dsts, [*keys, "node"], "left_anti").count()
+    if affected.count() >= recompute_share * n_roots:
+        result = reduce_graph(every, keys, max_depth=max_depth)
+        every.unpersist()
+        old.unpersist()
+        return result
     lost = fresh.select(*keys, F.col("dst").alias("node")).distinct()
     below = _reach(every, affected, keys, forward=True, max_rounds=max_depth)
     sub = every.alias("e").join(
@@ -422,7 +432,10 @@ def fold_edges(
     kept = old_pairs.select(*cols).alias("p").join(
         dropped.alias("d"), _keys_equal("p", "d", keys) + [F.col("p.src") == F.col("d.node")], "left_anti"
     )
-    return kept.unionByName(rewalked.select(*cols)).distinct().checkpoint(eager=True)
+    result = kept.unionByName(rewalked.select(*cols)).distinct().checkpoint(eager=True)
+    every.unpersist()
+    old.unpersist()
+    return result
 
 
 def _peel(edges: DataFrame, max_rounds: int) -> DataFrame:

@@ -171,8 +171,13 @@ def test_fold_edges_equals_full_reduction(spark, seed):
     cut = rng.randrange(20, 60)
     old_edges, new_edges = edges[:cut], edges[cut:] + edges[:5]  # some new rows repeat old ones
     old_pairs = graph.reduce_graph(edge_frame(spark, old_edges))
-    folded = graph.fold_edges(edge_frame(spark, old_edges), old_pairs, edge_frame(spark, new_edges))
-    assert pairs(folded) == brute_reduce(edges)
+    want = brute_reduce(edges)
+    # Targeted walk (forced) and whole-graph walk (forced) agree.
+    for share in (2.0, 0.0):
+        folded = graph.fold_edges(
+            edge_frame(spark, old_edges), old_pairs, edge_frame(spark, new_edges), recompute_share=share
+        )
+        assert pairs(folded) == want
 
 
 def test_fold_edges_per_key(spark):
@@ -180,7 +185,8 @@ def test_fold_edges_per_key(spark):
     new = [("r", "a", "0"), ("c", "d", "0"), ("y", "z", "0")]
     old_pairs = graph.reduce_graph(edge_frame(spark, old, extra=["partition"]), ["partition"])
     folded = graph.fold_edges(
-        edge_frame(spark, old, extra=["partition"]), old_pairs, edge_frame(spark, new, extra=["partition"]), ["partition"]
+        edge_frame(spark, old, extra=["partition"]), old_pairs, edge_frame(spark, new, extra=["partition"]), ["partition"],
+        recompute_share=2.0,
     )
     got = pairs(folded, ("partition", "src", "dst"))
     assert got == {("0", "r", "d"), ("1", "x", "y"), ("0", "y", "z")}
