@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from provflow.llm import byte_bpe, line_quality, quality_model, token_counts, token_files
+from provflow.llm import byte_bpe, contamination, line_quality, near_duplicates, quality_model, repeated_text, token_counts, token_files, toxicity
 from provflow.session import ensure_checkpoint_dir, scratch_path
 from provflow.sources.tables import read_table
 
@@ -42,3 +42,25 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, with digests of ids and bytes."""
     ranks = _tokenizer("byte_bpe_50k.tiktoken")
     return byte_bpe.decode_documents(byte_bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks), ranks).drop("decoded")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate class of every document."""
+    ensure_checkpoint_dir(spark)
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, edited copies included."""
+    return contamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).drop("text_hash")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from ``labels``."""
+    return toxicity.score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def repeated_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without text that stands earlier."""
+    ensure_checkpoint_dir(spark)
+    return repeated_text.remove_repeated(read_table(spark, data_dir, "documents")).drop("text_key", "kept")
