@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -29,7 +30,7 @@ def text_counts(documents: DataFrame) -> DataFrame:
     twice or more in the same text.
     """
     text = F.coalesce("text", F.lit(""))
-    split = documents.withColumns(
+    split = documents.drop(*COUNTS).withColumns(
         {
             "words": F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""),
             "word_chars": F.length(_without(text, WHITE_SPACE)).cast("long"),
@@ -46,7 +47,9 @@ def text_counts(documents: DataFrame) -> DataFrame:
     found = placed.withColumn("windows", F.sort_array(F.transform(twice, lambda w: w.i)))
     covered = F.transform("windows", lambda at, k: F.when(k == 0, 3).otherwise(F.least(F.lit(3), at - F.get("windows", F.greatest(k - 1, F.lit(0))))))
     n_repeat = F.coalesce(F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x), F.lit(0).cast("long"))
-    return found.withColumn("n_repeat_words", n_repeat).drop("windows")
+    counts = F.struct("n_words", "word_chars", "n_symbols", "n_dup_lines", n_repeat.alias("n_repeat_words"))
+    # As the output of a generator the counts are computed once, also under a filter on them.
+    return found.select(*(c for c in documents.columns if c not in COUNTS), F.inline(F.array(counts)))
 
 
 def base_failed() -> Column:

@@ -153,7 +153,7 @@ def _compare(rows: DataFrame) -> DataFrame:
         order = np.lexsort((window, text))
         text, window = text[order], window[order]
         opens = np.flatnonzero(np.append(True, (np.diff(text) != 0) | (np.diff(window) != 1))[: len(text)])
-        last = np.append(opens[1:], len(text)) - 1
+        last = np.append(opens[1:], len(text))[: len(opens)] - 1
         start = table.column("start").to_numpy()[text[opens]]
         some = table.select(["doc_id", "text_key"]).take(pa.array(text[opens])).combine_chunks()
         ends = [pa.array((start + window[i] + more).astype(np.int32)) for i, more in ((opens, 0), (last, WINDOW))]
@@ -217,6 +217,7 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
     Spans are judged on the texts as given, not on what is left of others.
     ``n_spans`` counts removed runs after joining those that touch.
     """
+
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=4 << 20):
             out = []
@@ -241,6 +242,8 @@ def drop_repeated_text(documents: DataFrame) -> DataFrame:
 
     A character of which only some bytes are cut goes whole.  A null text stays null.
     """
+    names = documents.columns
+
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
@@ -252,8 +255,8 @@ def drop_repeated_text(documents: DataFrame) -> DataFrame:
                         at = max(at, b)
                     text = b"".join([*kept, raw[at:]]).decode(errors="ignore")
                 texts.append(text)
-            columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in documents.columns]
-            yield pa.RecordBatch.from_arrays(columns, names=documents.columns)
+            columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     keyed = documents.withColumn("_text_key", F.shiftright(F.xxhash64("text"), 32).cast("int"))
     spans = repeated_spans(documents).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))

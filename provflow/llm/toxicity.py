@@ -6,9 +6,9 @@ recognised.  A gated recurrent layer reads each window of words forwards,
 another backwards, and attention picks the places that decide.  Windows overlap
 by a quarter, all windows of a text are scored, and the worst one counts.
 
-Labels are given for whole texts.  Training therefore looks for the window that
-shows why a text is toxic: first by how one-sided its words are, then by the
-network's own scores.
+Labels are given for whole texts.  Training therefore takes, of each
+toxic text, the window whose words are most one-sided, and of clean texts the
+windows that the network so far thinks worst, besides random ones.
 """
 
 from __future__ import annotations
@@ -191,17 +191,16 @@ def one_sided(texts: Texts, labels: np.ndarray) -> np.ndarray:
 
 
 def train(texts: pa.Array, labels: np.ndarray, rounds: int = 3, steps: int = 100, batch: int = 256, rate: float = 0.01, seed: int = 1) -> Network:
-    """Fit by Adam; each round first finds the windows that stand for their texts."""
+    """Fit by Adam; each round first finds the clean windows that still look toxic."""
     rng, net, data = np.random.default_rng(seed), Network(seed), read_texts(texts)
     first, second = ({k: np.zeros_like(v) for k, v in net.p.items()} for _ in range(2))
-    score, step = one_sided(data, labels), 0
+    telling, step = one_sided(data, labels), 0
+    highest = lambda score: (order := np.lexsort((score, data.owner)))[np.append(np.flatnonzero(np.diff(data.owner[order])), len(order) - 1)]
+    toxic = (top := highest(telling))[labels[data.owner[top]] == 1]
     clean = np.flatnonzero(labels[data.owner] == 0)
     for done in range(rounds):
-        if done:
-            score = net.scores(data)
-        order = np.lexsort((score, data.owner))
-        top = order[np.append(np.flatnonzero(np.diff(data.owner[order])), len(order) - 1)]  # the highest of each text
-        toxic, hard = top[labels[data.owner[top]] == 1], top[labels[data.owner[top]] == 0]
+        top = highest(net.scores(data) if done else telling)
+        hard = top[labels[data.owner[top]] == 0]
         for _ in range(steps):
             step += 1
             parts = [rng.choice(x, n) for x, n in ((toxic, batch // 3), (hard, batch // 3), (clean, batch - 2 * (batch // 3)))]

@@ -58,11 +58,11 @@ def test_alignment_equals_the_full_table():
 def test_toxic_texts_on_held_out_rows(spark):
     """Labels of a made-up language in which words with one stem are toxic."""
     random.seed(8)
-    rows, labels = [], []
+    rows, labels, vocabulary = [], [], made_up_words(1500)
     for i in range(1500):
-        words, toxic = made_up_words(random.randint(0, 300) if i % 50 else 2_000), i % 4 == 0
+        words, toxic = random.choices(vocabulary, k=random.randint(0, 300) if i % 50 else 2_000), i % 4 == 0
         if toxic:
-            words.insert(random.randint(0, len(words)), "zquiv" + random.choice(made_up_words(5)))
+            words.insert(random.randint(0, len(words)), "zquiv" + random.choice(vocabulary))
         rows.append((i, " ".join(words), "clash"))
         labels.append((i, int(toxic)))
     documents = spark.createDataFrame([*rows, (None, None, None), (3, "", None)], "doc_id long, text string, score string").repartition(4)
