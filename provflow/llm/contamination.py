@@ -111,7 +111,7 @@ def search(words: Words, items: list[np.ndarray], seeds: Seeds, min_score: float
     new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (begin[1:] - begin[:-1] > slack[1:])
     opens = np.flatnonzero(new)
     best: dict[tuple[int, int], tuple[float, int, int]] = {}
-    for a, b in zip(opens, np.append(opens[1:], len(text)), strict=True):
+    for a, b in zip(opens, np.append(opens[1:], len(text))[: len(opens)], strict=True):
         t, i = int(text[a]), int(item[a])
         if b - a < min(2, len(items[i]) - SEED_WORDS + 1):
             continue
