@@ -194,7 +194,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     included, are one document.  Texts without repeated bytes have no row.
     """
     texts = _keyed(documents)
-    rows = _segment_rows(texts)
+    # Dealt by anchor once; both windows below keep to it.
+    rows = _segment_rows(texts).repartition(shuffle_partitions(documents.sparkSession), "anchor")
     here = F.struct("doc_id", "text_key", "start")
     rows = rows.withColumn("first", F.min(here).over(Window.partitionBy("anchor", "whole")) == here)
     anchor = Window.partitionBy("anchor")
