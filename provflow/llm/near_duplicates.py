@@ -149,13 +149,14 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """
     marks = _sets_of(documents).checkpoint()
     nodes = marks.filter("n > 0").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("home"), F.first("n").alias("n"), F.first("keys").alias("keys"), F.first("bits").alias("bits"))
-    keyed = nodes.select("node", "n", "bits", F.explode("keys").alias("key"))
+    keyed = nodes.select("node", F.explode("keys").alias("key"))
+    signatures = nodes.select("node", "n", "bits")
     shared = keyed.groupBy("key").agg(F.count("*").alias("sharing")).filter("sharing > 1")
     meets = keyed.join(shared, "key").checkpoint()
     n_tasks = shuffle_partitions(documents.sparkSession)
 
     def pairs(rows: DataFrame, everyone: bool) -> DataFrame:
-        dealt = rows.select("key", "part", "node", "n", "bits", "label").repartition(n_tasks, "key", "part").sortWithinPartitions("key", "part", "n")
+        dealt = rows.join(signatures, "node").select("key", "part", "node", "n", "bits", "label").repartition(n_tasks, "key", "part").sortWithinPartitions("key", "part", "n")
         return map_batches(dealt, lambda b: tile_pairs(b, everyone), "a binary, b binary").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     # A large group meets in random parts, others for each of its common keys.
