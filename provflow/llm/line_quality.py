@@ -14,15 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WHITE_SPACE = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
+WHITE_SPACE = r"[\x20\x09-\x0D]+"
+SYMBOL = "[#*$%&|<>]"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
-
-
 def text_counts(documents: DataFrame) -> DataFrame:
     """Add word, symbol and repetition counts of every whole text (null: empty).
 
@@ -32,14 +28,13 @@ def text_counts(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     split = documents.drop(*COUNTS).withColumns(
         {
-            "words": F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""),
-            "word_chars": F.length(_without(text, WHITE_SPACE)).cast("long"),
-            "n_symbols": (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long"),
-            "full_lines": F.filter(F.split(text, "\n"), lambda line: _without(line, WHITE_SPACE) != ""),
+            "words": F.filter(F.split(text, WHITE_SPACE), lambda w: w != ""),
+            "n_symbols": (F.size(F.split(text, SYMBOL)) - 1).cast("long"),
+            "full_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
         }
     )
     windows = F.transform(F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))), lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
-    hashed = split.withColumns({"n_words": F.size("words").cast("long"), "n_dup_lines": (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long"), "windows": windows}).drop("words", "full_lines")
+    hashed = split.withColumns({"n_words": F.size("words").cast("long"), "word_chars": F.length(F.array_join("words", "")).cast("long"), "n_dup_lines": (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long"), "windows": windows}).drop("words", "full_lines")
     # Most texts repeat no window; only the others are sorted by window.
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     placed = hashed.withColumn("windows", F.when(repeats, F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
@@ -61,7 +56,7 @@ def _line_hashes(text: Column) -> Column:
     """Hash of each line without case, digits, outer and repeated white space; null if nothing is left."""
 
     def one(line: Column) -> Column:
-        plain = F.trim(F.regexp_replace(F.lower(F.translate(line, "0123456789", "0000000000")), r"[\s0]+", " "))
+        plain = F.trim(F.regexp_replace(F.lower(line), r"[\s0-9]+", " "))
         return F.when(plain != "", F.xxhash64(plain))
 
     return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), one)
