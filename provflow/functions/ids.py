@@ -72,9 +72,9 @@ def result_key(result: Column, run_id: str, style: str = "safe") -> Column:
     """The key a final-sum output id stands for."""
     prefix = rf"attempt_{run_id}_r_[0-9]{{6}}_0_"
     if style == "hadoop":
-        pattern = rf"^{prefix}(.*)_out$"
+        pattern = rf"(?s)^{prefix}(.*)_out\z"
     else:
-        pattern = rf"^out_{prefix}(.*)$"
+        pattern = rf"(?s)^out_{prefix}(.*)\z"
     return F.regexp_extract(result, pattern, 1)
 
 

@@ -29,7 +29,7 @@ Scale measures:
 
 The result does not depend on arrival order, grouping, duplicates or
 partitioning.  A cycle that a root reaches keeps the frontier alive forever;
-the walk stops with :class:`ReachableCycleError` after ``max_depth`` rounds.
+the walk stops with :class:`ReachableCycleError`.
 Cycles that no root reaches add nothing.
 """
 
@@ -47,7 +47,7 @@ from provflow.session import ensure_checkpoint_dir, shuffle_partitions
 
 
 class ReachableCycleError(RuntimeError):
-    """A directed cycle (or a path longer than ``max_depth``) is reachable from a root."""
+    """A directed cycle is reachable from a root."""
 
 
 def _keys_equal(left: str, right: str, keys: Sequence[str]) -> list[Column]:
@@ -83,9 +83,8 @@ def node_degrees(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-# Below this many edges the walk runs on the ids: decoding would cost more
-# than the narrower shuffles save.
-MIN_CODED_EDGES = 200_000
+# Walks deeper than this are watched for cycles.
+WATCH_FROM = 32
 
 
 def reduce_graph(
@@ -93,10 +92,9 @@ def reduce_graph(
     keys: Sequence[str] = (),
     *,
     boundary: DataFrame | None = None,
-    max_depth: int = 100,
     fanout: int = 100_000,
     max_hot_keys: int = 100_000,
-    id_codes: bool | None = None,
+    id_codes: bool = True,
 ) -> DataFrame:
     """Root-to-leaf pairs of ``edges`` (columns ``src``, ``dst`` and ``keys``).
 
@@ -106,12 +104,16 @@ def reduce_graph(
     where edges leave them, so partial results of different keys can be
     merged and reduced again without losing pairs.
 
-    On large graphs the walk runs on 64-bit codes of the ids, so shuffles
+    The walk runs on 64-bit codes of the ids, so shuffles
     move two longs per frontier row instead of two long strings, and ids are
     decoded at the end.  Codes are checked: if two ids of one key share a
-    code, the walk runs on the ids themselves.  ``id_codes`` forces the
-    choice (``None``: codes from ``MIN_CODED_EDGES`` edges on).  Returns
-    ``(keys..., src, dst)`` with ``src`` the root and ``dst`` the leaf.
+    code, the walk runs on the ids themselves, as it does without
+    ``id_codes``.  Returns ``(keys..., src, dst)`` with ``src`` the root and
+    ``dst`` the leaf.
+
+    Paths may be of any length.  A walk that a cycle would keep going for
+    ever is found exactly: the nodes reached after 32, 64, 128, ... hops are
+    followed until one comes back to itself, which only a cycle allows.
     """
     keys = list(keys)
     spark = edges.sparkSession
@@ -155,7 +157,7 @@ def reduce_graph(
     )
     n_edges = stats["o"] or 0
     collision = (stats["ids"] or 0) > 1
-    coded = (n_edges >= MIN_CODED_EDGES if id_codes is None else id_codes) and not collision
+    coded = id_codes and not collision
     nodes = nodes.withColumn("c", F.col("code") if coded else F.col("id"))
 
     def code(c: Column) -> Column:
@@ -207,14 +209,22 @@ def reduce_graph(
     depth = 0
     while True:
         depth += 1
-        if depth > max_depth:
-            for cached in (salted, special, nodes, raw):
-                cached.unpersist()
-            raise ReachableCycleError(
-                f"graph reduction did not finish in {max_depth} rounds: a root reaches a cycle"
-            )
         # Past the first hop a boundary node is a leaf: its edges are not walked.
         walkable = salted if depth == 1 else salted.where(~F.col("from_stop"))
+        if depth >= WATCH_FROM:
+            if depth & (depth - 1) == 0:
+                watched = frontier.select(*keys, F.col("node").alias("start"), "node").distinct()
+            watched = (
+                watched.alias("w")
+                .join(walkable.alias("s"), _keys_equal("w", "s", keys) + [F.col("w.node") == F.col("s.src")])
+                .select(*[F.col(f"w.{k}") for k in keys], F.col("w.start").alias("start"), F.col("s.dst").alias("node"))
+                .distinct()
+                .checkpoint(eager=True)
+            )
+            if not watched.where(F.col("start") == F.col("node")).isEmpty():
+                for cached in (salted, special, nodes, raw):
+                    cached.unpersist()
+                raise ReachableCycleError("a root reaches a cycle")
         info = frontier.alias("f").join(
             lookup.alias("h"), _keys_equal("f", "h", keys) + [F.col("f.node") == F.col("h.h_node")], "left"
         )
@@ -308,7 +318,6 @@ def reduce_two_level(
     key: str = "partition",
     *,
     prune: bool = True,
-    max_depth: int = 100,
     local_result: list | None = None,
 ) -> DataFrame:
     """Reduce within each key value, then merge and reduce the union.
@@ -318,11 +327,11 @@ def reduce_two_level(
     reduction.  ``local_result``, if given, receives the first-level table.
     """
     flat = edges.select(key, "src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    local = reduce_graph(flat, [key], boundary=boundary_nodes(flat, key), max_depth=max_depth)
+    local = reduce_graph(flat, [key], boundary=boundary_nodes(flat, key))
     if local_result is not None:
         local_result.append(local)
     merged = local.select("src", "dst").distinct()
-    result = reduce_graph(merged, max_depth=max_depth)
+    result = reduce_graph(merged)
     return prune_idle_maps(result) if prune else result
 
 
@@ -331,14 +340,13 @@ def reduce_to_inputs(
     keys: Sequence[str] = (),
     *,
     is_input: Callable[[Column], Column] = is_input_default,
-    max_depth: int = 100,
 ) -> DataFrame:
     """Root-to-leaf pairs whose leaf passes the input test.
 
     The walk is the full reduction, so an edge that arrives before its cause
     still counts; leaves that fail the test give no row.
     """
-    return reduce_graph(edges, keys, max_depth=max_depth).where(is_input(F.col("dst")))
+    return reduce_graph(edges, keys).where(is_input(F.col("dst")))
 
 
 def reduce_incremental(old_pairs: DataFrame, new_pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -356,7 +364,7 @@ def reduce_incremental(old_pairs: DataFrame, new_pairs: DataFrame, keys: Sequenc
     )
 
 
-def _reach(edges: DataFrame, seeds: DataFrame, keys: Sequence[str], forward: bool, max_rounds: int) -> DataFrame:
+def _reach(edges: DataFrame, seeds: DataFrame, keys: Sequence[str], forward: bool) -> DataFrame:
     """``(keys, node)`` of every node reachable from ``seeds`` (seeds included),
     following edges forward (src -> dst) or backward (dst -> src).
 
@@ -368,7 +376,7 @@ def _reach(edges: DataFrame, seeds: DataFrame, keys: Sequence[str], forward: boo
     steps = edges.select(*keys, F.col(here).alias("node"), F.col(there).alias("next"))
     reached = seeds.select(*keys, "node").distinct().checkpoint(eager=True)
     frontier = reached
-    for _ in range(max_rounds):
+    while True:
         nxt = (
             frontier.alias("f")
             .join(steps.alias("e"), _keys_equal("f", "e", keys) + [F.col("f.node") == F.col("e.node")])
@@ -382,7 +390,6 @@ def _reach(edges: DataFrame, seeds: DataFrame, keys: Sequence[str], forward: boo
             return reached
         reached = reached.unionByName(nxt).checkpoint(eager=True)
         frontier = nxt
-    raise ReachableCycleError(f"reachability did not settle in {max_rounds} rounds")
 
 
 def fold_edges(
@@ -390,9 +397,6 @@ def fold_edges(
     old_pairs: DataFrame,
     new_edges: DataFrame,
     keys: Sequence[str] = (),
-    *,
-    max_depth: int = 100,
-    recompute_share: float = 0.5,
 ) -> DataFrame:
     """The reduced graph of ``old_edges`` plus ``new_edges``, given
     ``old_pairs``, the reduced graph of ``old_edges``.
@@ -401,9 +405,7 @@ def fold_edges(
     source of a new edge.  Every other root keeps its pairs, since its paths
     use old edges only and end at the same leaves; roots that gain an
     incoming edge lose theirs.  The work grows with the part of the graph
-    the new edges touch, not with the whole graph.  When at least
-    ``recompute_share`` of all roots are touched, walking everything once
-    is cheaper than the targeted walk, and gives the same pairs.
+    the new edges touch, not with the whole graph.
     """
     keys = list(keys)
     ensure_checkpoint_dir(old_edges.sparkSession)
@@ -413,21 +415,15 @@ def fold_edges(
     fresh = _distinct_edges(new_edges, keys).join(old, cols, "left_anti").checkpoint(eager=True)
     every = old.unionByName(fresh).persist(StorageLevel.MEMORY_AND_DISK)
     touched = fresh.select(*keys, F.col("src").alias("node")).distinct()
-    ancestors = _reach(every, touched, keys, forward=False, max_rounds=max_depth)
+    ancestors = _reach(every, touched, keys, forward=False)
     dsts = every.select(*keys, F.col("dst").alias("node")).distinct()
     affected = ancestors.join(dsts, [*keys, "node"], "left_anti").checkpoint(eager=True)
-    n_roots = every.select(*keys, F.col("src").alias("node")).distinct().join(dsts, [*keys, "node"], "left_anti").count()
-    if affected.count() >= recompute_share * n_roots:
-        result = reduce_graph(every, keys, max_depth=max_depth)
-        every.unpersist()
-        old.unpersist()
-        return result
     lost = fresh.select(*keys, F.col("dst").alias("node")).distinct()
-    below = _reach(every, affected, keys, forward=True, max_rounds=max_depth)
+    below = _reach(every, affected, keys, forward=True)
     sub = every.alias("e").join(
         below.alias("b"), _keys_equal("e", "b", keys) + [F.col("e.src") == F.col("b.node")], "left_semi"
     )
-    rewalked = reduce_graph(sub, keys, max_depth=max_depth)
+    rewalked = reduce_graph(sub, keys)
     dropped = affected.unionByName(lost).distinct()
     kept = old_pairs.select(*cols).alias("p").join(
         dropped.alias("d"), _keys_equal("p", "d", keys) + [F.col("p.src") == F.col("d.node")], "left_anti"
@@ -438,14 +434,14 @@ def fold_edges(
     return result
 
 
-def _peel(edges: DataFrame, max_rounds: int) -> DataFrame:
+def _peel(edges: DataFrame) -> DataFrame:
     """Edges left after repeatedly removing nodes without incoming or outgoing edges.
 
     What remains is every cycle plus the paths between cycles; on a DAG it is
     empty.  Each round is one aggregation and two semi-joins.
     """
     current = edges
-    for _ in range(max_rounds):
+    while True:
         deg = node_degrees(current)
         keep = deg.where((F.col("out_deg") > 0) & (F.col("in_deg") > 0)).select("node")
         nxt = (
@@ -457,10 +453,9 @@ def _peel(edges: DataFrame, max_rounds: int) -> DataFrame:
         if nxt.count() == current.count():
             return nxt
         current = nxt
-    raise ReachableCycleError(f"peeling did not settle in {max_rounds} rounds")
 
 
-def reachable_nodes(edges: DataFrame, seeds: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reachable_nodes(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every node reachable from ``seeds`` (column ``node``), seeds included.
 
     Breadth-first over nodes, not paths: each round joins the newly reached
@@ -468,7 +463,7 @@ def reachable_nodes(edges: DataFrame, seeds: DataFrame, max_rounds: int = 10_000
     """
     reached = seeds.select("node").distinct().checkpoint(eager=True)
     frontier = reached
-    for _ in range(max_rounds):
+    while True:
         nxt = (
             frontier.join(edges.withColumnRenamed("src", "node"), "node")
             .select(F.col("dst").alias("node"))
@@ -480,10 +475,9 @@ def reachable_nodes(edges: DataFrame, seeds: DataFrame, max_rounds: int = 10_000
             return reached
         reached = reached.unionByName(nxt).checkpoint(eager=True)
         frontier = nxt
-    raise RuntimeError(f"reachability did not settle in {max_rounds} rounds")
 
 
-def cycle_nodes(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def cycle_nodes(edges: DataFrame) -> DataFrame:
     """``(node, reachable)`` for every node on a directed cycle (self-loops count).
 
     Peeling leaves a small core on provenance graphs; inside it, a walk from
@@ -493,12 +487,12 @@ def cycle_nodes(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     dedup = _distinct_edges(edges, []).checkpoint(eager=True)
-    core = _peel(dedup, max_rounds)
+    core = _peel(dedup)
     # Walk from every core node inside the core; (start, node) pairs seen
     # before are not walked again, so the loop ends.
     seen = core.select(F.col("src").alias("start"), F.col("dst").alias("node")).distinct().checkpoint(eager=True)
     frontier = seen
-    for _ in range(max_rounds):
+    while True:
         nxt = (
             frontier.join(core.withColumnRenamed("src", "node"), "node")
             .select("start", F.col("dst").alias("node"))
@@ -513,7 +507,7 @@ def cycle_nodes(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     on_cycle = seen.where(F.col("start") == F.col("node")).select("node").distinct()
     deg = node_degrees(dedup)
     roots = deg.where(F.col("in_deg") == 0).select("node")
-    reach = reachable_nodes(dedup, roots, max_rounds).withColumn("reachable", F.lit(True))
+    reach = reachable_nodes(dedup, roots).withColumn("reachable", F.lit(True))
     return on_cycle.join(reach, "node", "left").select(
         "node", F.coalesce("reachable", F.lit(False)).alias("reachable")
     )

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from provflow.sources.text_files import located_lines
+
 EDGE_TYPES = ("used", "wasGeneratedBy")
 
 EDGE_STRUCT = T.StructType(
@@ -58,10 +60,23 @@ RAW_SCHEMA = T.StructType(
 )
 
 
+def strict_object(value: Column, fields: T.StructType, name: str) -> Column:
+    """The parsed object, or null unless ``value`` is exactly one JSON object.
+
+    A second element, which no text of ``value`` can contain in advance, shows
+    that the array around both was read to its end.  Ids that are not strings
+    count as missing; ``name`` is any string field of ``fields``.
+    """
+    ids = F.regexp_replace(value, r'("(?:sourceId|destId)"\s*:\s*)(?:-?[0-9][^,}\]\s]*|true|false)', "$1null")
+    mark = F.sha2(value, 256)
+    text = F.concat(F.lit("["), ids, F.lit(f', {{"{name}":"'), mark, F.lit('"}]'))
+    both = F.from_json(text, T.ArrayType(fields), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when((F.size(both) == 2) & (F.get(both, 1)[name] == mark), F.get(both, 0))
+
+
 def parse_value(value: Column) -> Column:
-    """The parsed object, or null unless ``value`` is exactly one JSON object."""
-    wrapped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(NOTIFICATION_SCHEMA))
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+    """The parsed notification, or null unless ``value`` is exactly one JSON object."""
+    return strict_object(value, NOTIFICATION_SCHEMA, "id")
 
 
 def with_parsed(raw: DataFrame, value: str = "value") -> DataFrame:
@@ -133,7 +148,7 @@ def has_edge_type(j: Column, types: tuple[str, ...] = EDGE_TYPES) -> Column:
 
     Case-sensitive; group members are not inspected.
     """
-    return j.isNotNull() & j["edgeType"].isin(*types)
+    return F.coalesce(j["edgeType"].isin(*types), F.lit(False))
 
 
 def filter_edge_types(raw: DataFrame, types: tuple[str, ...] = EDGE_TYPES) -> DataFrame:
@@ -197,13 +212,18 @@ def read_notification_log(spark: SparkSession, path: str, *, streaming: bool = F
     parsed later with the declared schema, so a malformed line is a reject,
     never a failure.
     """
-    reader = spark.readStream if streaming else spark.read
-    df = reader.format("text").load(path)
-    return df.select(
-        F.col("_metadata.file_path").alias("source"),
+    if not streaming:
+        times = spark.read.format("text").load(path).select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("ts")).distinct()
+        lines = located_lines(spark, path).join(times, "path")
+    else:
+        lines = spark.readStream.format("text").load(path).select(
+            F.col("_metadata.file_path").alias("path"), F.lit(None).alias("offset"), F.col("_metadata.file_modification_time").alias("ts"), F.col("value").alias("line")
+        )
+    return lines.select(
+        F.col("path").alias("source"),
         F.lit(None).cast("int").alias("kafka_partition"),
-        F.lit(None).cast("bigint").alias("position"),
-        F.col("_metadata.file_modification_time").alias("ts"),
+        F.col("offset").cast("bigint").alias("position"),
+        "ts",
         F.lit(None).cast("string").alias("msg_key"),
-        F.col("value"),
+        F.col("line").alias("value"),
     )

@@ -60,12 +60,10 @@ def _start(df: DataFrame, checkpoint: str, fn, trigger: dict | None, mode: str =
     return writer.start()
 
 
-def run(query: StreamingQuery, timeout_s: int = 600) -> None:
-    """Wait for a query to finish (``availableNow``) or time out, then stop it."""
+def run(query: StreamingQuery) -> None:
+    """Wait until a query over finite input (``availableNow``) has finished."""
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")
+        query.awaitTermination()
     finally:
         query.stop()
     err = query.exception()
@@ -92,7 +90,7 @@ def read_running_count(spark: SparkSession, out: str) -> DataFrame:
     """Current counts per partition, plus the total under a null partition."""
     cur = DeltaStore(spark, out).current(["partition"])
     total = cur.agg(F.sum("n").cast("bigint").alias("n")).select(F.lit(None).cast("string").alias("partition"), "n")
-    return cur.select("partition", F.col("n").cast("bigint")).unionByName(total)
+    return cur.where("partition is not null").select("partition", F.col("n").cast("bigint")).unionByName(total)
 
 
 def start_rate_meter(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -236,14 +234,13 @@ class FoldingJob:
         keys: tuple[str, ...] = (),
         finish: Callable[[DataFrame], DataFrame] | None = None,
         text_pairs: bool = False,
-        max_depth: int = 100,
     ):
         self.spark = spark
         self.out = out.rstrip("/")
         self.inbox = BatchStore(spark, f"{self.out}/ingested")
         self.reduced = PairStore(spark, f"{self.out}/reduced")
         self.versions = PairStore(spark, f"{self.out}/snapshots")
-        self.prepare, self.keys, self.text_pairs, self.max_depth = prepare, list(keys), text_pairs, max_depth
+        self.prepare, self.keys, self.text_pairs = prepare, list(keys), text_pairs
         self.finish = finish or (lambda pairs: pairs)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -253,11 +250,10 @@ class FoldingJob:
         base = earlier[-1] if earlier else None
         new = self.inbox.read(after=base, upto=batch_id)
         if base is None:
-            pairs = graph.reduce_graph(new, self.keys, max_depth=self.max_depth)
+            pairs = graph.reduce_graph(new, self.keys)
         else:
             pairs = graph.fold_edges(
                 self.inbox.read(upto=base), self.reduced.read_version(base), new, self.keys,
-                max_depth=self.max_depth,
             )
         self.reduced.write_version(batch_id, pairs)
         self.versions.write_version(batch_id, self.finish(self.reduced.read_version(batch_id)))
@@ -269,7 +265,7 @@ class FoldingJob:
 
 
 def start_reduce_parallel(
-    stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, max_depth: int = 100,
+    stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
     atomic_groups: bool = False,
 ) -> StreamingQuery:
     """Main job: accepted edges keyed by partition, merged, reduced, pruned.
@@ -288,18 +284,18 @@ def start_reduce_parallel(
 
         def snapshot(stored: DataFrame) -> DataFrame:
             edges = stored.select("partition", "src", "dst").distinct()
-            return graph.reduce_two_level(edges, "partition", max_depth=max_depth)
+            return graph.reduce_two_level(edges, "partition")
 
         job = SnapshotJob(spark, out, _notification_edges, snapshot, text_pairs=True)
     else:
         job = FoldingJob(
-            spark, out, _notification_edges, finish=graph.prune_idle_maps, text_pairs=True, max_depth=max_depth
+            spark, out, _notification_edges, finish=graph.prune_idle_maps, text_pairs=True
         )
 
     def each(batch: DataFrame, batch_id: int) -> None:
         accepted = _accepted(batch)
         job(accepted, batch_id)
-        local = graph.reduce_graph(_notification_edges(accepted), ["partition"], max_depth=max_depth)
+        local = graph.reduce_graph(_notification_edges(accepted), ["partition"])
         mc = graph.is_map_call(F.col("src"))
         stats.write(
             batch_id,

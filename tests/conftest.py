@@ -38,16 +38,3 @@ def spark(tmp_path_factory):
     )
     yield session
     session.stop()
-
-
-def pairs(df, cols=("src", "dst")) -> set:
-    return {tuple(r[c] for c in cols) for r in df.select(*cols).collect()}
-
-
-def edge_frame(spark, edges, extra=None):
-    """DataFrame ``src, dst`` (plus optional extra string columns) from tuples."""
-    if extra:
-        schema = "src string, dst string, " + ", ".join(f"{c} string" for c in extra)
-    else:
-        schema = "src string, dst string"
-    return spark.createDataFrame(list(edges), schema)

@@ -7,7 +7,7 @@ from __future__ import annotations
 import random
 
 import pytest
-from conftest import edge_frame, pairs
+from edge_frames import edge_frame, pairs
 
 from provflow.operators import graph
 
@@ -74,7 +74,15 @@ def test_small_graphs(spark, given, expected, id_codes):
 def test_reachable_self_loop_raises(spark):
     edges = edge_frame(spark, parse("a>a, r>a, a>x"))
     with pytest.raises(graph.ReachableCycleError):
-        graph.reduce_graph(edges, max_depth=6)
+        graph.reduce_graph(edges)
+
+
+def test_cycles_are_told_from_long_paths(spark, monkeypatch):
+    monkeypatch.setattr(graph, "WATCH_FROM", 4)
+    chain = [(f"n{i}", f"n{i + 1}") for i in range(20)]
+    assert pairs(graph.reduce_graph(edge_frame(spark, chain))) == {("n0", "n20")}
+    with pytest.raises(graph.ReachableCycleError):
+        graph.reduce_graph(edge_frame(spark, [*chain, ("n9", "n3")]))
 
 
 def test_reduce_to_inputs_is_order_free(spark):
@@ -172,12 +180,8 @@ def test_fold_edges_equals_full_reduction(spark, seed):
     old_edges, new_edges = edges[:cut], edges[cut:] + edges[:5]  # some new rows repeat old ones
     old_pairs = graph.reduce_graph(edge_frame(spark, old_edges))
     want = brute_reduce(edges)
-    # Targeted walk (forced) and whole-graph walk (forced) agree.
-    for share in (2.0, 0.0):
-        folded = graph.fold_edges(
-            edge_frame(spark, old_edges), old_pairs, edge_frame(spark, new_edges), recompute_share=share
-        )
-        assert pairs(folded) == want
+    folded = graph.fold_edges(edge_frame(spark, old_edges), old_pairs, edge_frame(spark, new_edges))
+    assert pairs(folded) == want
 
 
 def test_fold_edges_per_key(spark):
@@ -186,7 +190,6 @@ def test_fold_edges_per_key(spark):
     old_pairs = graph.reduce_graph(edge_frame(spark, old, extra=["partition"]), ["partition"])
     folded = graph.fold_edges(
         edge_frame(spark, old, extra=["partition"]), old_pairs, edge_frame(spark, new, extra=["partition"]), ["partition"],
-        recompute_share=2.0,
     )
     got = pairs(folded, ("partition", "src", "dst"))
     assert got == {("0", "r", "d"), ("1", "x", "y"), ("0", "y", "z")}
