@@ -28,6 +28,10 @@ from provflow.llm.words import hashed_words, mix
 WINDOW, STEP = 32, 24
 BUCKETS, INPUT, STATE = 1 << 15, 12, 8
 CHARACTER_RUNS = (4,)
+#: Standard deviations by which counts may differ between the classes without meaning anything.
+CHANCE = 2
+#: Weight of such a difference in the vectors that training starts from.
+START = 4
 
 
 class Texts(NamedTuple):
@@ -175,26 +179,35 @@ class Network:
         return g
 
 
-def one_sided(texts: Texts, labels: np.ndarray) -> np.ndarray:
-    """How much the most telling word of each window speaks for label 1."""
+def telling_features(texts: Texts, labels: np.ndarray) -> np.ndarray:
+    """How far each feature stands in more texts of label 1 than chance explains, 0 for most."""
     size = np.diff(np.append(texts.begins, len(texts.features)))
     pairs = np.unique(np.column_stack([np.tile(texts.owner, WINDOW), texts.windows.ravel()]), axis=0)
     pairs = pairs[pairs[:, 1] < len(size)]
     n = size[pairs[:, 1]]
     feature = texts.features[np.repeat(texts.begins[pairs[:, 1]], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
     held = np.unique(np.repeat(pairs[:, 0], n) * BUCKETS + feature)
-    toxic = labels[held // BUCKETS] == 1
-    share = [np.bincount((held % BUCKETS)[is_it], minlength=BUCKETS) / max((labels == k).sum(), 1) for k, is_it in ((0, ~toxic), (1, toxic))]
-    odds = np.log((share[1] + 0.003) / (share[0] + 0.003))
-    word = np.append(np.maximum.reduceat(odds[texts.features], texts.begins), -9) if len(size) else np.array([-9.0])
-    return word[texts.windows].max(0)
+    seen = np.bincount(held % BUCKETS, minlength=BUCKETS)
+    toxic = np.bincount((held % BUCKETS)[labels[held // BUCKETS] == 1], minlength=BUCKETS)
+    expected = seen * labels.mean()
+    return np.log1p(np.maximum((toxic - expected) / np.sqrt(expected + 1) - CHANCE, 0))
+
+
+def one_sided(texts: Texts, telling: np.ndarray) -> np.ndarray:
+    """The weight of the most telling word of each window."""
+    if not len(texts.begins):
+        return np.zeros(texts.windows.shape[1])
+    size = np.diff(np.append(texts.begins, len(texts.features)))
+    return np.append(np.add.reduceat(telling[texts.features], texts.begins) / size, 0)[texts.windows].max(0)
 
 
 def train(texts: pa.Array, labels: np.ndarray, rounds: int = 3, steps: int = 100, batch: int = 256, rate: float = 0.01, seed: int = 1) -> Network:
     """Fit by Adam; each round first finds the clean windows that still look toxic."""
     rng, net, data = np.random.default_rng(seed), Network(seed), read_texts(texts)
     first, second = ({k: np.zeros_like(v) for k, v in net.p.items()} for _ in range(2))
-    telling, step = one_sided(data, labels), 0
+    weight, step = telling_features(data, labels), 0
+    telling = one_sided(data, weight)
+    net.p["embed"][:, 0] += START * weight
     highest = lambda score: (order := np.lexsort((score, data.owner)))[np.append(np.flatnonzero(np.diff(data.owner[order])), len(order) - 1)]
     toxic = (top := highest(telling))[labels[data.owner[top]] == 1]
     clean = np.flatnonzero(labels[data.owner] == 0)
