@@ -7,6 +7,8 @@ cost nothing further.  Then:
 * The smallest shingle hashes of a set are its keys.  A linked pair shares at
   least 80 % of the shingles of both, each of the smallest ones with that
   chance on its own, so it shares none of 24 keys with a chance of 0.2 ** 24.
+  Keys of passages that very many texts hold are left out where 12 others
+  remain (0.2 ** 12).
 * Sets with a common key meet in tiles, sorted by size, since linked sets differ
   little in size.  A bitmap of hashed shingles comes along: bits that one has
   and the other lacks bound their overlap from above.
@@ -35,7 +37,9 @@ from provflow.session import shuffle_partitions
 SHINGLE_WORDS = 5
 KEYS = 24
 #: Sets with one key that are compared in one tile; more are dealt over several.
-TILE = 2_000
+TILE = 500
+#: A set with so many keys of at most TILE sets meets others by these alone.
+ENOUGH_KEYS = 12
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -73,6 +77,31 @@ def _fold(bits: np.ndarray, width: int) -> np.ndarray:
     return bits
 
 
+class _Held:
+    """Sets of one tile whose bitmaps have one width, in ascending size."""
+
+    def __init__(self, width: int):
+        self.nodes: list[bytes] = []
+        self.sizes, self.labels, self.bits = np.empty(4, np.int64), np.empty(4, np.int64), np.empty((4, width), np.uint64)
+
+    def add(self, node: bytes, n: int, bits: np.ndarray, label: int) -> None:
+        at = len(self.nodes)
+        if at == len(self.sizes):
+            self.sizes, self.labels, self.bits = (np.concatenate([x, np.empty_like(x)]) for x in (self.sizes, self.labels, self.bits))
+        self.nodes.append(node)
+        self.sizes[at], self.labels[at], self.bits[at] = n, label, bits
+
+    def fitting(self, n: int, bits: np.ndarray, label: int) -> list[bytes]:
+        """The sets of other labels that may link with a set of n, which is no smaller than they are."""
+        last = len(self.nodes)
+        first = int(np.searchsorted(self.sizes[:last], -(-80 * n // 100)))
+        near = first + np.flatnonzero(self.labels[first:last] != label)
+        if not len(near):
+            return []
+        good = may_link(n, _fold(bits, self.bits.shape[1]), self.sizes[near], self.bits[near])
+        return [self.nodes[i] for i in near[good]]
+
+
 def tile_pairs(batches: Iterator[pa.RecordBatch], everyone: bool) -> Iterator[pa.RecordBatch]:
     """Pairs that may link, from rows sorted by tile and size.
 
@@ -81,26 +110,21 @@ def tile_pairs(batches: Iterator[pa.RecordBatch], everyone: bool) -> Iterator[pa
     with any other is in some pair.  With ``everyone``, all pairs of different
     classes are compared.
     """
-    tile, held = None, []
+    tile: tuple[int, int] | None = None
+    leaders: dict[int, _Held] = {}
+    others: dict[int, _Held] = {}
     for batch in batches:
         pairs: list[tuple[bytes, bytes]] = []
         for key, part, node, n, bits, label in zip(*(batch.column(c).to_pylist() for c in ("key", "part", "node", "n", "bits", "label")), strict=True):
             bits = np.frombuffer(bits, np.uint64)
             if tile != (key, part):
-                tile, held = (key, part), []
-            if held and 100 * held[0][1] < 80 * n:
-                held = [h for h in held if 100 * h[1] >= 80 * n]
-            fits: list[bytes] = []
-            for leads in (True, False):
-                near = [h for h in held if h[4] == leads and h[3] != label]
-                for width in {len(h[2]) for h in near} if everyone or not fits else ():
-                    same = [h for h in near if len(h[2]) == width]
-                    good = may_link(n, _fold(bits, width), np.array([h[1] for h in same]), np.stack([h[2] for h in same]))
-                    fits += [same[i][0] for i in np.flatnonzero(good)]
-                if leads:
-                    follows = bool(fits)
+                tile, leaders, others = (key, part), {}, {}
+            fits = [x for held in leaders.values() for x in held.fitting(n, bits, label)]
+            group = others if fits and not everyone else leaders
+            if not fits:
+                fits = [x for held in others.values() for x in held.fitting(n, bits, label)]
             pairs += [(node, other) for other in fits]
-            held.append((node, n, bits, label, not follows))
+            group.setdefault(len(bits), _Held(len(bits))).add(node, n, bits, label)
         yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)], names=["a", "b"])
 
 
@@ -149,14 +173,17 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """
     marks = _sets_of(documents).checkpoint()
     nodes = marks.filter("n > 0").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("home"), F.first("n").alias("n"), F.first("keys").alias("keys"), F.first("bits").alias("bits"))
-    keyed = nodes.select("node", F.explode("keys").alias("key"))
+    keyed = nodes.select("node", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
     signatures = nodes.select("node", "n", "bits")
     shared = keyed.groupBy("key").agg(F.count("*").alias("sharing")).filter("sharing > 1")
     meets = keyed.join(shared, "key").checkpoint()
+    common = meets.filter(F.col("sharing") > TILE).groupBy("node").agg(F.count("*").alias("n_common"))
+    needed = (F.col("sharing") <= TILE) | (F.col("n_keys") - F.col("n_common") < ENOUGH_KEYS)
+    meets = meets.join(common, "node", "left").filter(needed).select("node", "key", "sharing").checkpoint()
     n_tasks = shuffle_partitions(documents.sparkSession)
 
     def pairs(rows: DataFrame, everyone: bool) -> DataFrame:
-        dealt = rows.join(signatures, "node").select("key", "part", "node", "n", "bits", "label").repartition(n_tasks, "key", "part").sortWithinPartitions("key", "part", "n")
+        dealt = rows.join(signatures, "node").select("key", "part", "node", "n", "bits", F.xxhash64("label").alias("label")).repartition(n_tasks, "key", "part").sortWithinPartitions("key", "part", "n")
         return map_batches(dealt, lambda b: tile_pairs(b, everyone), "a binary, b binary").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     # A large group meets in random parts, others for each of its common keys.
