@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -26,13 +27,19 @@ from provflow.llm.arrow import id_and_text, int_lists, list_values, map_batches,
 
 #: Splits text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Entries that a task remembers of pieces and of neighbours; emptied when full.
+#: Entries that a worker remembers of pieces and of neighbours.  When full, neighbours are
+#: forgotten, and pieces once they have not been met for as many new ones.
 REMEMBERED = 400_000
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
+def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
     """Token bytes and ids of a rank file: base64 and a number on each line."""
-    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines()) }
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The ranks of the file at ``path``."""
+    return parse_ranks(Path(path).read_bytes())
 
 
 class ByteBpe:
@@ -49,15 +56,21 @@ class ByteBpe:
         self.pairs: dict[tuple[int, int], bool] = {}
         self.shorter: dict[int, int] = {}
         self.pieces: dict[str, bytes] = {}
+        self.older_pieces: dict[str, bytes] = {}
 
     def merged(self, piece: bytes) -> list[bytes]:
         """Plain BPE: merge the neighbours of lowest rank until none can merge."""
+        rank, never = self.ranks.get, len(self.ranks) * 2
         parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(a + b, len(self.ranks) * 2), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks) * 2:
-                break
+        ranks = [rank(piece[i : i + 2], never) for i in range(len(piece) - 1)]
+        while ranks and (lowest := min(ranks)) < never:
+            i = ranks.index(lowest)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank(parts[i - 1] + parts[i], never)
+            if i < len(ranks):
+                ranks[i] = rank(parts[i] + parts[i + 1], never)
         return parts
 
     def stay_apart(self, left: int, right: int) -> bool:
@@ -84,13 +97,20 @@ class ByteBpe:
             longest[end - length + 1] = rank  # ends only grow, so the last is the longest
         out: list[int] = []
         dead = bytearray(len(piece) + 1)  # places from which the rest can't be covered
-        at, token = 0, longest[0]
+        at, token, pairs, tokens = 0, longest[0], self.pairs, self.token
         while True:
-            while token >= 0 and (dead[at + len(self.token[token])] or out and not self.stay_apart(out[-1], token)):
+            while token >= 0:
+                end = at + len(tokens[token])
+                if not dead[end]:
+                    if not out:
+                        break
+                    apart = pairs.get((out[-1], token))
+                    if self.stay_apart(out[-1], token) if apart is None else apart:
+                        break
                 token = self.next_shorter(token)
             if token >= 0:
                 out.append(token)
-                at += len(self.token[token])
+                at = end
                 if at == len(piece):
                     return out
                 token = longest[at]
@@ -106,10 +126,11 @@ class ByteBpe:
         for piece in self.split(text):
             ids = known.get(piece)
             if ids is None:
-                ids = np.array(self.encode_piece(piece.encode()), np.int32).tobytes()
+                ids = self.older_pieces.get(piece) or array("i", self.encode_piece(piece.encode())).tobytes()
                 if len(piece) < 64:
                     if len(known) > REMEMBERED:
-                        known.clear()
+                        self.older_pieces, self.pieces = known, {}
+                        known = self.pieces
                     known[piece] = ids
             rows.append(ids)
         return b"".join(rows)
@@ -118,15 +139,21 @@ class ByteBpe:
         return b"".join(map(self.token.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def coder_of(rank_file: bytes) -> ByteBpe:
+    """One encoder for all tasks of a worker, so that each finds what earlier ones remember."""
+    return ByteBpe(parse_ranks(rank_file))
+
+
 def encode_documents(documents: DataFrame, ranks_file: str) -> DataFrame:
     """``doc_id, tokens``: every whole text as token ids; a null text has none.
 
     One row for each input row, repeated ids included.
     """
-    ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
+    rank_file = documents.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = ByteBpe(ranks.value)
+        coder = coder_of(rank_file.value)
         for batch in slices(batches):
             tokens = int_lists([coder.encode(text) for text in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), tokens], names=["doc_id", "tokens"])
