@@ -201,7 +201,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     # The largest class of a key is dealt over tiles; the others go to each of them.
     tiles = F.ceil(F.col("main.size") / TILE)
     mixed = labelled.join(largest, "key").withColumn("part", F.explode(F.when(F.col("label") == F.col("main.label"), F.array(F.pmod(F.xxhash64("node"), tiles))).otherwise(F.sequence(F.lit(0).cast("long"), tiles - 1))))
-    classes = components(links.union(_linked(pairs(mixed, everyone=True), sets)))
+    # Each set's link to the first of its class stands for all links found so far.
+    known = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    classes = components(known.union(_linked(pairs(mixed, everyone=True), sets)))
 
     joined = marks.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
     smallest = joined.filter("class is not null").groupBy("class").agg(F.min("doc_id").alias("smallest"))
