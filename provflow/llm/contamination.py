@@ -1,13 +1,13 @@
 """Find benchmark passages in training texts, edited copies included.
 
-Runs of three words of the test items are seeds.  They are counted over the
-whole corpus, and each item keeps the rarer half of its seeds, so that common
-phrases start no search.  A text with enough seeds of one item close together
-is aligned with that item by Smith-Waterman on words, which allows for words
-replaced, left out or put in.
+Runs of three words of the test items are seeds.  Edits may leave any single one
+of them, so each seed found in a text starts a search there: the stretch around
+it is aligned with the item by Smith-Waterman on words, which allows for words
+replaced, left out or put in.  Common phrases start many searches in vain; most
+end at once, where the stretch holds too few of the item's words for the score.
 
 Items are handled in blocks of a fixed number, each small enough to be sent to
-all tasks; the texts are read once to count and once to search for each block.
+all tasks; the texts are read once for each block.
 """
 
 from __future__ import annotations
@@ -40,23 +40,9 @@ def item_seeds(items: list[np.ndarray]) -> Seeds:
     grams = [ngrams(words, SEED_WORDS) for words in items]
     values = np.concatenate([*grams, np.zeros(0, np.uint64)])
     order = np.argsort(values, kind="stable")
-    return _seeds(values[order], np.repeat(np.arange(len(items)), [len(g) for g in grams])[order], np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, int)])[order])
-
-
-def _seeds(values: np.ndarray, items: np.ndarray, places: np.ndarray) -> Seeds:
     seen = np.zeros(1 << 22, bool)
     seen[values & np.uint64(len(seen) - 1)] = True
-    return Seeds(values, items, places, seen)
-
-
-def rarer_half(seeds: Seeds, counts: dict[int, int]) -> Seeds:
-    """Keep the half of each item's seeds that fewest texts hold, eight at least."""
-    often = np.array([counts.get(v, 0) for v in seeds.values.view(np.int64).tolist()], np.int64)
-    order = np.lexsort((seeds.places, often, seeds.items))
-    size = np.bincount(seeds.items, minlength=1)
-    rank = np.arange(len(order)) - np.repeat(np.cumsum(size) - size, size)
-    keep = np.sort(order[rank < np.repeat(np.maximum((size + 1) // 2, 8), size)])
-    return _seeds(seeds.values[keep], seeds.items[keep], seeds.places[keep])
+    return Seeds(values[order], np.repeat(np.arange(len(items)), [len(g) for g in grams])[order], np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, int)])[order], seen)
 
 
 def seed_hits(words: Words, seeds: Seeds) -> tuple[np.ndarray, np.ndarray]:
@@ -113,10 +99,10 @@ def search(words: Words, items: list[np.ndarray], seeds: Seeds, min_score: float
     best: dict[tuple[int, int], tuple[float, int, int]] = {}
     for a, b in zip(opens, np.append(opens[1:], len(text))[: len(opens)], strict=True):
         t, i = int(text[a]), int(item[a])
-        if b - a < min(2, len(items[i]) - SEED_WORDS + 1):
-            continue
         low, high = int(words.ends[t]), int(words.ends[t + 1])
         first, end = max(low, int(begin[a] - slack[a])), min(high, int(begin[b - 1] + len(items[i]) + slack[a]))
+        if np.isin(items[i], words.hashes[first:end]).mean() < min_score:  # no alignment scores above this share
+            continue
         score, x, y = align(items[i], words.hashes[first:end])
         if score >= min_score and score > best.get((t, i), (0.0,))[0]:
             best[t, i] = (score, first - low + x, first - low + y)
@@ -149,23 +135,10 @@ def _leaks_of_block(texts: DataFrame, rows: pa.Table, spark, min_score: float) -
     words = hashed_words(rows.column("text").combine_chunks(), only_letters=True)
     items = [words.hashes[a:b] for a, b in zip(words.ends[:-1], words.ends[1:], strict=True)]
     ids = rows.column("item_id").to_pylist()
-    every = spark.sparkContext.broadcast(item_seeds(items))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(every.value.values) + 1, np.int64)
-        for batch in slices(batches, max_bytes=2 << 20):
-            words = hashed_words(batch.column("text"), only_letters=True)
-            at, index = seed_hits(words, every.value)
-            each = np.unique(np.column_stack([np.searchsorted(words.ends, at, "right"), index]), axis=0)
-            total += np.bincount(each[:, 1], minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(every.value.values[used].view(np.int64)), pa.array(total[used])], names=["seed", "n"])
-
-    counts = map_batches(texts, count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    rare = spark.sparkContext.broadcast((items, rarer_half(every.value, {r.seed: r.n for r in counts.collect()})))  # one row for each seed at most
+    shared = spark.sparkContext.broadcast((items, item_seeds(items)))
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, seeds = rare.value
+        items, seeds = shared.value
         for batch in slices(batches, max_bytes=2 << 20):
             hits = list(search(hashed_words(batch.column("text"), only_letters=True), items, seeds, min_score))
             at = pa.array([h[0] for h in hits], pa.int64())

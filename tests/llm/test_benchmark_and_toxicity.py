@@ -39,6 +39,24 @@ def test_edited_copies_are_found(spark):
     assert contamination.find_leaks(documents.limit(0), benchmark).count() == 0
 
 
+def test_any_seed_that_edits_leave_finds_the_copy(spark):
+    """Heavily edited copies of made-up items, with no whole copy in the corpus."""
+    random.seed(5)
+    items = [(i, made_up_words(40)) for i in range(60)]
+    rows = []
+    for i, item in items:
+        copy = list(item)
+        for at in range(i % 3, 40, 4) if i % 2 else random.sample(range(40), 8):
+            copy[at] = "edited" + copy[at]
+        rows.append((i, " ".join([*made_up_words(100), *copy, *made_up_words(100)])))
+    one_seed = [w if k % 3 or k == 21 else "edited" + w for k, w in enumerate(items[0][1])]
+    rows.append((100, " ".join([*made_up_words(100), *one_seed, *made_up_words(100)])))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in contamination.find_leaks(documents, benchmark, min_score=0.45).collect()}
+    assert got == {(i, i) for i, _ in items} | {(100, 0)}
+
+
 def brute_align(a: list, b: list) -> int:
     table = np.zeros((len(a) + 1, len(b) + 1), int)
     for i in range(len(a)):
