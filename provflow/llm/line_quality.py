@@ -6,7 +6,7 @@ counted, and lines above a limit are removed.  A document that loses most of
 its text this way is rejected.
 
 Copies of one document do not make its lines common: documents with the same
-smallest and largest line hash count as one.
+text count as one.
 """
 
 from __future__ import annotations
@@ -70,10 +70,10 @@ def common_lines(documents: DataFrame, max_documents: int = 100) -> DataFrame:
     """
     hashes = documents.select("source", "doc_id", F.xxhash64("text").alias("text_hash"), "text", _line_hashes(F.col("text")).alias("hashes"))
     lines = hashes.select(
-        F.coalesce("source", F.lit("")).alias("host"), "doc_id", "text_hash", F.array_min("hashes").alias("low"), F.array_max("hashes").alias("high"),
+        F.coalesce("source", F.lit("")).alias("host"), "doc_id", "text_hash",
         F.explode(F.arrays_zip(F.col("hashes").alias("hash"), F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.cast("long").alias("place"), F.length(line).cast("long").alias("chars"))).alias("at"))).alias("l"),
-    ).select("host", "doc_id", "text_hash", "low", "high", "l.hash", "l.at").filter("hash is not null")
-    counts = lines.select("host", "hash", "low", "high").distinct().groupBy("host", "hash").count().filter(F.col("count") > max_documents)
+    ).select("host", "doc_id", "text_hash", "l.hash", "l.at").filter("hash is not null")
+    counts = lines.select("host", "hash", "text_hash").distinct().groupBy("host", "hash").count().filter(F.col("count") > max_documents)
     return lines.join(counts, ["host", "hash"]).groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("removed"))
 
 

@@ -47,6 +47,13 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     assert got[None].kept
 
 
+def test_pages_that_are_mostly_menu_count_each(spark):
+    menu = "\n".join(f"{a}{b} entry {b}{a} of {a}{a}{b}" for a in "abcdef" for b in "vwxyz")
+    pages = [(i, f"{menu}\nown" + "".join("abcdefghij"[int(d)] for d in str(i)), "site") for i in range(300)]
+    judged = line_quality.judge_documents(spark.createDataFrame(pages, "doc_id long, text string, source string"))
+    assert judged.filter("not base_failed").count() == 300 and judged.filter("kept").count() <= 1
+
+
 def test_quality_model_on_held_out_rows(spark, data_root):
     documents, labels = (spark.read.parquet(str(data_root / "sf0.1" / f"{t}.parquet")) for t in ("documents", "labels"))
     scored = quality_model.score_quality(documents, labels)
