@@ -6,7 +6,9 @@ counted, and lines above a limit are removed.  A document that loses most of
 its text this way is rejected.
 
 Copies of one document do not make its lines common: documents with the same
-text count as one.
+text count as one.  Edited copies do, and would all be rejected.  So a common
+line stays in the first document of its host that would be rejected for the loss
+of such lines alone; one member of a group of edited copies is left whole.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOL = "[#*$%&|<>]"
+#: So many document keys are sent to all tasks at most.
+FEW_KEYS = 100_000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -62,19 +66,51 @@ def _line_hashes(text: Column) -> Column:
     return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), one)
 
 
-def common_lines(documents: DataFrame, max_documents: int = 100) -> DataFrame:
-    """``doc_id, text_hash, removed``: per document the (place, characters) of lines that its host repeats too often.
+def _host() -> Column:
+    """The site of a document; a null source is a host of its own."""
+    return F.coalesce("source", F.lit(""))
 
-    Documents without such lines have no row.  A null source is a host of its
-    own.  Repeated rows of a document share one result row.
+
+def _lost(removed: Column) -> Column:
+    return F.aggregate(removed, F.lit(0).cast("long"), lambda a, x: a + x.chars)
+
+
+def _enough_left(whole: Column, lost: Column, min_share: float) -> Column:
+    return whole - lost >= min_share * whole
+
+
+def _same_document(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join documents with ``line_host, line_id, line_hash`` of others; these names are dropped."""
+    same = (_host() == F.col("line_host")) & F.col("doc_id").eqNullSafe(F.col("line_id")) & (F.xxhash64("text") == F.col("line_hash"))
+    return left.join(right, same, how).drop("line_host", "line_id", "line_hash")
+
+
+def common_lines(documents: DataFrame, max_documents: int = 100, min_share: float = 0.4) -> DataFrame:
+    """``line_host, line_id, line_hash, removed``: per document the (line, place, characters) that its host repeats too often.
+
+    The first three are its host, ``doc_id`` and text hash.  Documents without
+    such lines have no row.  Repeated rows of a document share one result row.
     """
-    hashes = documents.select("source", "doc_id", F.xxhash64("text").alias("text_hash"), "text", _line_hashes(F.col("text")).alias("hashes"))
+    key = ["line_host", "line_id", "line_hash"]
+    hashes = documents.select(_host().alias("line_host"), F.col("doc_id").alias("line_id"), F.xxhash64("text").alias("line_hash"), F.length("text").cast("long").alias("whole"), "text", _line_hashes(F.col("text")).alias("hashes"))
     lines = hashes.select(
-        F.coalesce("source", F.lit("")).alias("host"), "doc_id", "text_hash",
-        F.explode(F.arrays_zip(F.col("hashes").alias("hash"), F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.cast("long").alias("place"), F.length(line).cast("long").alias("chars"))).alias("at"))).alias("l"),
-    ).select("host", "doc_id", "text_hash", "l.hash", "l.at").filter("hash is not null")
-    counts = lines.select("host", "hash", "text_hash").distinct().groupBy("host", "hash").count().filter(F.col("count") > max_documents)
-    return lines.join(counts, ["host", "hash"]).groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("removed"))
+        *key, "whole",
+        F.explode(F.arrays_zip(F.col("hashes").alias("line"), F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.cast("long").alias("place"), F.length(line).cast("long").alias("chars"))).alias("at"))).alias("l"),
+    ).select(*key, "whole", "l.line", "l.at").filter("line is not null")
+    counts = lines.select("line_host", "line", "line_hash").distinct().groupBy("line_host", "line").count().filter(F.col("count") > max_documents)
+    common = lines.join(counts, ["line_host", "line"]).groupBy(*key).agg(F.first("whole").alias("whole"), F.collect_set(F.struct("line", "at.place", "at.chars")).alias("removed")).checkpoint()
+
+    depleted = common.filter(~_enough_left(F.col("whole"), _lost(F.col("removed")), min_share))
+    keys = depleted.select(*key)
+    # With few of them, their texts are picked out without a shuffle of all texts.
+    texts = _same_document(documents.select("source", "doc_id", "text"), F.broadcast(keys) if keys.count() <= FEW_KEYS else keys, "left_semi")
+    sound = text_counts(texts).filter(~base_failed()).select(_host().alias("h"), F.col("doc_id").alias("d"), F.xxhash64("text").alias("t"))
+    same = (F.col("line_host") == F.col("h")) & F.col("line_id").eqNullSafe(F.col("d")) & (F.col("line_hash") == F.col("t"))
+    held = depleted.join(sound, same, "left_semi").select("line_host", F.struct("line_id", "line_hash").alias("document"), F.explode("removed.line").alias("line"))
+    first = held.groupBy("line_host", "line").agg(F.min("document").alias("document"))
+    stays = first.groupBy("line_host", "document").agg(F.collect_set("line").alias("stays")).select(F.col("line_host").alias("h"), F.col("document.line_id").alias("d"), F.col("document.line_hash").alias("t"), "stays")
+    removed = F.when(F.col("stays").isNull(), F.col("removed")).otherwise(F.filter("removed", lambda x: ~F.array_contains("stays", x.line)))
+    return common.join(stays, same, "left").select(*key, removed.alias("removed"))
 
 
 def judge_documents(documents: DataFrame, max_documents: int = 100, min_share: float = 0.4) -> DataFrame:
@@ -84,17 +120,15 @@ def judge_documents(documents: DataFrame, max_documents: int = 100, min_share: f
     base rules fail or less than ``min_share`` of the characters are left.
     Columns of ``documents`` that clash with the added names are replaced.
     """
-    counted = text_counts(documents.withColumn("text_hash", F.xxhash64("text")))
-    removed = common_lines(documents, max_documents).select(F.col("doc_id").alias("removed_id"), F.col("text_hash").alias("removed_hash"), "removed")
-    joined = counted.join(removed, F.col("doc_id").eqNullSafe(F.col("removed_id")) & (F.col("text_hash") == F.col("removed_hash")), "left")
-    lost = F.aggregate(F.coalesce("removed", F.array().cast("array<struct<place:long,chars:long>>")), F.lit(0).cast("long"), lambda a, x: a + x.chars)
+    joined = _same_document(text_counts(documents.drop("removed")), common_lines(documents, max_documents, min_share), "left")
+    lost = _lost(F.coalesce("removed", F.array().cast("array<struct<line:long,place:long,chars:long>>")))
     whole = F.length(F.coalesce("text", F.lit(""))).cast("long")
     clean = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed.place", i.cast("long"))), "\n")
     return (
         joined.withColumn("base_failed", base_failed())
-        .withColumn("kept", ~F.col("base_failed") & (whole - lost >= min_share * whole))
+        .withColumn("kept", ~F.col("base_failed") & _enough_left(whole, lost, min_share))
         .withColumn("clean_text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(clean))
-        .drop("removed", "removed_id", "removed_hash", "text_hash")
+        .drop("removed")
     )
 
 

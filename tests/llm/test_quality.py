@@ -54,6 +54,22 @@ def test_pages_that_are_mostly_menu_count_each(spark):
     assert judged.filter("not base_failed").count() == 300 and judged.filter("kept").count() <= 1
 
 
+def test_one_of_many_edited_copies_stays_whole(spark):
+    random.seed(6)
+    line = lambda: " ".join("".join(random.choices("abcdefgh", k=6)) for _ in range(12))
+    text, rows = [line() for _ in range(8)], []
+    for i in range(500):
+        copy = list(text)
+        copy[i % 8] = line()
+        rows.append((i, "\n".join(copy), "site"))
+    quotes = "\n".join([*text, *(line() for _ in range(20))])  # long enough to be kept without the common lines
+    failing = "\n".join(text * 2)  # rejected for its repetitions
+    rows += [(-1, quotes, "site"), (-2, failing, "site"), (-2, failing, "site")]
+    judged = line_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)).collect()
+    assert len(judged) == len(rows)
+    assert {r.doc_id: r.clean_text for r in judged if r.kept} == {0: rows[0][1], -1: "\n".join(quotes.split("\n")[8:])}
+
+
 def test_quality_model_on_held_out_rows(spark, data_root):
     documents, labels = (spark.read.parquet(str(data_root / "sf0.1" / f"{t}.parquet")) for t in ("documents", "labels"))
     scored = quality_model.score_quality(documents, labels)
