@@ -10,6 +10,10 @@ suffixes is built from right to left.  Each round puts one more symbol before
 every text and updates the order (a Burrows-Wheeler transform over all texts of
 the block) and the length of the prefix that neighbours share.  Neighbours that
 share 100 symbols are equal windows; all but the first in the corpus go.
+
+A passage that very many texts hold has too many different segments for one
+block.  Their windows are told apart by digests, and the first place of each
+digest is found by an aggregation, so no task holds all places of a window.
 """
 
 from __future__ import annotations
@@ -92,7 +96,11 @@ def _segment_rows(documents: DataFrame) -> DataFrame:
 
 
 def _texts_to_compare(joined: DataFrame) -> DataFrame:
-    """Cut the segments named in ``compare`` out of their texts."""
+    """Cut the segments named in ``compare`` out of their texts.
+
+    Of an anchor with more than a block of them, single windows are given
+    instead, with no anchor and a digest as ``bytes``.
+    """
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=4 << 20):
@@ -105,7 +113,7 @@ def _texts_to_compare(joined: DataFrame) -> DataFrame:
                         rows.append((p["anchor"], doc_id, key, a, n, p["place"], raw[a : a + n + WINDOW - 1]))
                     else:
                         own = (raw[i : i + WINDOW] for i in range(a, a + n))
-                        rows += [(int.from_bytes(hashlib.blake2b(w, digest_size=8).digest(), "little", signed=True), doc_id, key, a + i, 1, 0, w) for i, w in enumerate(own)]
+                        rows += [(None, doc_id, key, a + i, 1, 0, hashlib.blake2b(w, digest_size=16).digest()) for i, w in enumerate(own)]
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=["anchor", "doc_id", "text_key", "start", "n", "place", "bytes"])
 
@@ -176,6 +184,13 @@ def _compare(rows: DataFrame) -> DataFrame:
     return map_batches(rows, step, "doc_id long, text_key int, start int, end int")
 
 
+def _later_windows(windows: DataFrame) -> DataFrame:
+    """``doc_id, text_key, start, end`` of all windows whose digest stands earlier in the corpus."""
+    here = F.struct("doc_id", "text_key", "start")
+    first = windows.groupBy("bytes").agg(F.min(here).alias("first"), F.count("*").alias("seen")).filter("seen > 1").select("bytes", "first")
+    return windows.join(first, "bytes").filter(~F.col("first").eqNullSafe(here)).select("doc_id", "text_key", "start", (F.col("start") + WINDOW).alias("end"))
+
+
 def _keyed(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.shiftright(F.xxhash64("text"), 32).cast("int").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
 
@@ -207,8 +222,11 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     joined = _same_text(texts, by_text.filter(F.size("compare") > 0).select("doc_id", "text_key", "compare"), "inner")
     cut = _texts_to_compare(joined.select("doc_id", "text_key", "text", "compare"))
-    dealt = cut.repartition(shuffle_partitions(documents.sparkSession), "anchor").sortWithinPartitions("anchor", "doc_id", "text_key", "start")
-    spans = _compare(dealt).select("doc_id", "text_key", F.array(F.struct("start", "end")).alias("spans"))
+    dealt = cut.filter("anchor is not null").repartition(shuffle_partitions(documents.sparkSession), "anchor").sortWithinPartitions("anchor", "doc_id", "text_key", "start")
+    found = _compare(dealt)
+    if not by_text.filter(F.exists("compare", lambda c: c.texts > BLOCK)).isEmpty():
+        found = found.unionByName(_later_windows(cut.filter("anchor is null")))
+    spans = found.select("doc_id", "text_key", F.array(F.struct("start", "end")).alias("spans"))
     return by_text.select("doc_id", "text_key", F.col("copied").alias("spans")).unionByName(spans).groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 

@@ -103,6 +103,25 @@ def test_repeated_bytes_equal_brute_force(spark, corpus, monkeypatch, block):
     assert any(r.n_removed for r in got)
 
 
+def test_no_block_gathers_a_passage_of_many_texts(spark, monkeypatch):
+    random.seed(12)
+    text = lambda n: "".join(random.choices("abcdefgh ", k=n))
+    passage = text(200)
+    rows = [(i or None, text(150) + passage + text(150)) for i in range(60)]
+    monkeypatch.setattr(repeated_text, "BLOCK", 20)
+    compare, largest = repeated_text._compare, []
+
+    def watched(dealt):
+        largest.extend(r["count"] for r in dealt.groupBy("anchor").count().collect())
+        return compare(dealt)
+
+    monkeypatch.setattr(repeated_text, "_compare", watched)
+    want = brute_repeats(rows)
+    for r in repeated_text.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) in want[r.doc_id]
+    assert max(largest, default=0) <= 20
+
+
 def test_cut_texts_keep_their_columns(corpus):
     rows, documents = corpus
     cut = repeated_text.drop_repeated_text(documents)
