@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from provflow.llm import byte_bpe, contamination, line_quality, near_duplicates, quality_model, repeated_text, token_counts, token_files, toxicity
+from provflow.llm import byte_bpe, contamination, line_quality, near_duplicates, quality_model, repeated_text, similar_vectors, token_counts, token_files, toxicity
 from provflow.session import ensure_checkpoint_dir, scratch_path
 from provflow.sources.tables import read_table
 
@@ -65,3 +65,9 @@ def repeated_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without text that stands earlier."""
     ensure_checkpoint_dir(spark)
     return repeated_text.remove_repeated(read_table(spark, data_dir, "documents")).drop("text_key", "kept")
+
+
+def similar_vector_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and class of every embedding."""
+    ensure_checkpoint_dir(spark)
+    return similar_vectors.similar_vectors(read_table(spark, data_dir, "embeddings"))
