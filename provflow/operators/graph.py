@@ -24,8 +24,8 @@ Scale measures:
   edges of one node.  ``fanout`` is raised to ``ceil(|E| / max_hot_keys)``,
   so at most ``max_hot_keys`` nodes are hot and their broadcast table is
   bounded.
-* Increments.  :func:`fold_edges` adds edges to a reduced graph by walking
-  again only the roots that reach a new edge.
+* Increments.  :func:`pair_changes` adds edges to a reduced graph by looking up
+  only what they touch.
 
 The result does not depend on arrival order, grouping, duplicates or
 partitioning.  A cycle that a root reaches keeps the frontier alive forever;
@@ -392,6 +392,72 @@ def _reach(edges: DataFrame, seeds: DataFrame, keys: Sequence[str], forward: boo
         frontier = nxt
 
 
+def _among(rows: DataFrame, nodes: DataFrame, keys: Sequence[str], end: str) -> DataFrame:
+    """Rows whose ``end`` is one of ``nodes``; only the nodes are moved if they are few."""
+    return rows.alias("r").join(nodes.alias("n"), _keys_equal("r", "n", keys) + [F.col(f"r.{end}") == F.col("n.node")], "left_semi")
+
+
+def pair_changes(old_edges: DataFrame, old_pairs: DataFrame, new_edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``(op, keys, src, dst)``: pairs that ``new_edges`` add to (``+``) or take from (``-``)
+    ``old_pairs``, the reduced graph of ``old_edges``.
+
+    A pair goes if its root gains an incoming edge or its leaf an outgoing one.  A
+    pair comes if a path through a new edge joins its ends.  Such paths are found in
+    a small graph: the new edges, and for their ends what the old graph knows.  The
+    old pairs tell which roots lead to an old leaf and where an old root leads;
+    only nodes that were interior before are walked through the old edges.
+
+    The old tables are scanned for the nodes that the new edges touch, without
+    being shuffled, so the work follows the new edges.  Repeats in both edge tables
+    don't matter.
+    """
+    keys = list(keys)
+    ensure_checkpoint_dir(new_edges.sparkSession)
+    cols = [*keys, "src", "dst"]
+
+    def same_row(left: str, right: str) -> list[Column]:
+        return _keys_equal(left, right, keys) + [F.col(f"{left}.{c}") == F.col(f"{right}.{c}") for c in ("src", "dst")]
+
+    new = _distinct_edges(new_edges, keys)
+    known = old_edges.select(*cols).alias("o").join(new.alias("n"), same_row("o", "n"), "left_semi").distinct()
+    fresh = new.alias("n").join(known.alias("k"), same_row("n", "k"), "left_anti").checkpoint(eager=True)
+    sources, targets = (fresh.select(*keys, F.col(c).alias("node")).distinct() for c in ("src", "dst"))
+    touched = sources.unionByName(targets).distinct()
+
+    def ends(here: str, there: str) -> DataFrame:
+        return _among(old_edges, touched, keys, here).select(*keys, F.col(here).alias("node"), F.lit(there == "dst").alias("out"))
+
+    had = ends("src", "dst").unionByName(ends("dst", "src")).groupBy(*keys, "node").agg(F.max("out").alias("had_out"), F.max(~F.col("out")).alias("had_in")).checkpoint(eager=True)
+
+    def those(nodes: DataFrame, condition: str) -> DataFrame:
+        return _among(had.where(condition), nodes, keys, "node").select(*keys, "node")
+
+    lost_leaves, lost_roots = those(sources, "had_in and not had_out"), those(targets, "had_out and not had_in")
+    gone = _among(old_pairs.select(*cols), lost_leaves, keys, "dst").unionByName(_among(old_pairs.select(*cols), lost_roots, keys, "src")).distinct().checkpoint(eager=True)
+
+    # An old leaf without pairs hangs below a cycle that no root reaches.
+    told = gone.select(*keys, F.col("dst").alias("node")).distinct()
+    unknown = lost_leaves.alias("l").join(told.alias("t"), _keys_equal("l", "t", keys) + [F.col("l.node") == F.col("t.node")], "left_anti")
+    graph = fresh.select(*cols).unionByName(gone)
+    above = those(sources, "had_in and had_out").unionByName(unknown)
+    below = those(targets, "had_in and had_out")
+    for seeds, forward in ((above, False), (below, True)):
+        if not seeds.isEmpty():
+            graph = graph.unionByName(_among(old_edges.select(*cols), _reach(old_edges, seeds, keys, forward), keys, "src" if forward else "dst"))
+    through = reduce_graph(graph, keys)
+    stayed = old_pairs.select(*cols).alias("o").join(through.alias("t"), same_row("o", "t"), "left_semi")
+    come = through.select(*cols).alias("t").join(stayed.alias("s"), same_row("t", "s"), "left_anti")
+    return come.select(F.lit("+").alias("op"), *cols).unionByName(gone.select(F.lit("-").alias("op"), *cols)).checkpoint(eager=True)
+
+
+def apply_changes(pairs: DataFrame, changes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``pairs`` with the changes of :func:`pair_changes` made."""
+    cols = [*keys, "src", "dst"]
+    gone = changes.where("op = '-'")
+    same = _keys_equal("p", "g", keys) + [F.col(f"p.{c}") == F.col(f"g.{c}") for c in ("src", "dst")]
+    return pairs.select(*cols).alias("p").join(gone.alias("g"), same, "left_anti").unionByName(changes.where("op = '+'").select(*cols))
+
+
 def fold_edges(
     old_edges: DataFrame,
     old_pairs: DataFrame,
@@ -399,39 +465,8 @@ def fold_edges(
     keys: Sequence[str] = (),
 ) -> DataFrame:
     """The reduced graph of ``old_edges`` plus ``new_edges``, given
-    ``old_pairs``, the reduced graph of ``old_edges``.
-
-    Only roots whose walks can change are walked again: roots that reach the
-    source of a new edge.  Every other root keeps its pairs, since its paths
-    use old edges only and end at the same leaves; roots that gain an
-    incoming edge lose theirs.  The work grows with the part of the graph
-    the new edges touch, not with the whole graph.
-    """
-    keys = list(keys)
-    ensure_checkpoint_dir(old_edges.sparkSession)
-    cols = [*keys, "src", "dst"]
-    # Every round of both walks reads the edge table: deduplicate it once.
-    old = _distinct_edges(old_edges, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    fresh = _distinct_edges(new_edges, keys).join(old, cols, "left_anti").checkpoint(eager=True)
-    every = old.unionByName(fresh).persist(StorageLevel.MEMORY_AND_DISK)
-    touched = fresh.select(*keys, F.col("src").alias("node")).distinct()
-    ancestors = _reach(every, touched, keys, forward=False)
-    dsts = every.select(*keys, F.col("dst").alias("node")).distinct()
-    affected = ancestors.join(dsts, [*keys, "node"], "left_anti").checkpoint(eager=True)
-    lost = fresh.select(*keys, F.col("dst").alias("node")).distinct()
-    below = _reach(every, affected, keys, forward=True)
-    sub = every.alias("e").join(
-        below.alias("b"), _keys_equal("e", "b", keys) + [F.col("e.src") == F.col("b.node")], "left_semi"
-    )
-    rewalked = reduce_graph(sub, keys)
-    dropped = affected.unionByName(lost).distinct()
-    kept = old_pairs.select(*cols).alias("p").join(
-        dropped.alias("d"), _keys_equal("p", "d", keys) + [F.col("p.src") == F.col("d.node")], "left_anti"
-    )
-    result = kept.unionByName(rewalked.select(*cols)).distinct().checkpoint(eager=True)
-    every.unpersist()
-    old.unpersist()
-    return result
+    ``old_pairs``, the reduced graph of ``old_edges``."""
+    return apply_changes(old_pairs, pair_changes(old_edges, old_pairs, new_edges, keys), keys)
 
 
 def _peel(edges: DataFrame) -> DataFrame:
