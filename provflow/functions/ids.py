@@ -80,12 +80,12 @@ def result_key(result: Column, run_id: str, style: str = "safe") -> Column:
 
 def input_file(input_id: Column) -> Column:
     """File name of an input-line id: everything before the last ``_``."""
-    return F.regexp_extract(input_id, r"^(.*)_([0-9]+)$", 1)
+    return F.regexp_extract(input_id, r"(?s)^(.*)_([0-9]+)\z", 1)
 
 
 def input_offset(input_id: Column) -> Column:
     """Byte offset of an input-line id: the digits after the last ``_``."""
-    return F.regexp_extract(input_id, r"^(.*)_([0-9]+)$", 2).cast("bigint")
+    return F.regexp_extract(input_id, r"(?s)^(.*)_([0-9]+)\z", 2).cast("bigint")
 
 
 def is_map_call(node: Column) -> Column:

@@ -392,6 +392,36 @@ def _reach(edges: DataFrame, seeds: DataFrame, keys: Sequence[str], forward: boo
         frontier = nxt
 
 
+def distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``(node, distance)``: the smallest number of edges from any of ``seeds`` (column
+    ``node``) to each node that they reach, themselves included."""
+    steps = edges.select(F.col("src").alias("from"), F.col("dst").alias("node"))
+    reached = frontier = seeds.select("node", F.lit(0).cast("long").alias("distance")).distinct().checkpoint(eager=True)
+    distance = 0
+    while not frontier.isEmpty():
+        distance += 1
+        further = frontier.select(F.col("node").alias("from")).join(steps, "from").select("node").distinct()
+        frontier = further.join(reached, "node", "left_anti").withColumn("distance", F.lit(distance).cast("long")).checkpoint(eager=True)
+        reached = reached.union(frontier)
+    return reached
+
+
+def reached_from(edges: DataFrame, starts: DataFrame, goals: DataFrame) -> DataFrame:
+    """``(start, node)`` for each of ``starts`` and each of ``goals`` that a path joins; cycles are no error.
+
+    Edges that lead to no goal are left out first, by one walk back from all goals.
+    """
+    useful = _reach(edges, goals, (), forward=False)
+    steps = edges.join(useful.select(F.col("node").alias("dst")), "dst", "left_semi").select(F.col("src").alias("node"), F.col("dst").alias("next")).checkpoint(eager=True)
+    frontier = starts.select(F.col("node").alias("start"), "node").checkpoint(eager=True)
+    seen = frontier
+    while not frontier.isEmpty():
+        further = frontier.join(steps, "node").select("start", F.col("next").alias("node")).distinct()
+        frontier = further.join(seen, ["start", "node"], "left_anti").checkpoint(eager=True)
+        seen = seen.union(frontier)
+    return seen.join(goals, "node", "left_semi").select("start", "node")
+
+
 def _among(rows: DataFrame, nodes: DataFrame, keys: Sequence[str], end: str) -> DataFrame:
     """Rows whose ``end`` is one of ``nodes``; only the nodes are moved if they are few."""
     return rows.alias("r").join(nodes.alias("n"), _keys_equal("r", "n", keys) + [F.col(f"r.{end}") == F.col("n.node")], "left_semi")
