@@ -204,26 +204,20 @@ def members_of(j: Column) -> Column:
     return F.when(j["group"].isNotNull(), j["group"]).otherwise(single.cast(T.ArrayType(EDGE_STRUCT)))
 
 
-def read_notification_log(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
-    """Read a folder of JSON-lines notification logs as raw notifications.
-
-    ``source`` is the file path, ``position`` the byte offset of the line in
-    its file (batch) or null (stream), ``value`` the line text.  Lines are
-    parsed later with the declared schema, so a malformed line is a reject,
-    never a failure.
+def read_notification_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read JSON-lines notification logs as raw notifications.
+
+    ``source`` is the file path, ``position`` the byte offset of the line in its
+    file, ``ts`` the file's modification time and ``value`` the line text.  Lines are
+    parsed later with the declared schema, so a malformed line is a reject, never a
+    failure.  New files of a folder are followed by
+    :func:`provflow.streaming.log_files.start_read_logs`.
     """
-    if not streaming:
-        times = spark.read.format("text").load(path).select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("ts")).distinct()
-        lines = located_lines(spark, path).join(times, "path")
-    else:
-        lines = spark.readStream.format("text").load(path).select(
-            F.col("_metadata.file_path").alias("path"), F.lit(None).alias("offset"), F.col("_metadata.file_modification_time").alias("ts"), F.col("value").alias("line")
-        )
-    return lines.select(
+    return located_lines(spark, path).select(
         F.col("path").alias("source"),
         F.lit(None).cast("int").alias("kafka_partition"),
-        F.col("offset").cast("bigint").alias("position"),
-        "ts",
+        F.col("offset").alias("position"),
+        F.col("modified").alias("ts"),
         F.lit(None).cast("string").alias("msg_key"),
         F.col("line").alias("value"),
     )

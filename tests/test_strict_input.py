@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from provflow.functions.ids import result_key
 from provflow.sources.notifications import accepted_notifications, parse_value, read_notification_log
 from provflow.sources.pairs import parse_pair
+from provflow.streaming import jobs, log_files
 
 EDGE = '{"sourceId":"a","destId":"b","edgeType":"used","partition":"0"}'
 
@@ -32,3 +33,16 @@ def test_keys_keep_unusual_line_ends(spark):
 def test_equal_log_lines_all_stay(spark, tmp_path):
     (tmp_path / "log.jsonl").write_text((EDGE + "\n") * 10)
     assert accepted_notifications(read_notification_log(spark, str(tmp_path))).count() == 10
+
+
+def test_log_read_twice_adds_nothing_and_a_byte_order_mark_counts(spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "a.jsonl").write_bytes(b"\xef\xbb\xbf" + f"{EDGE}\n{EDGE}\n\nno json\n{EDGE}".encode())
+    want = {(0, "edge"), (len(EDGE) + 4, "edge"), (2 * len(EDGE) + 5, "reject"), (2 * len(EDGE) + 6, "reject"), (2 * len(EDGE) + 14, "edge")}
+    out = str(tmp_path / "out")
+    for run in ("first", "second"):
+        jobs.run(log_files.start_read_logs(spark, str(tmp_path / "logs"), out, str(tmp_path / run)))
+        rows = log_files.read_logs(spark, out).collect()
+        assert len(rows) == 5
+        assert {(r["position"], r["shape"]) for r in rows} == want
+    assert {r["reject_reason"] for r in spark.read.parquet(f"{out}/rejects").collect()} == {"blank", "bad_json"}
