@@ -29,7 +29,7 @@ from provflow.llm.arrow import id_and_text, int_lists, list_values, map_batches,
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries that a worker remembers of pieces and of neighbours.  When full, neighbours are
 #: forgotten, and pieces once they have not been met for as many new ones.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -154,7 +154,7 @@ def encode_documents(documents: DataFrame, ranks_file: str) -> DataFrame:
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = coder_of(rank_file.value)
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=2 << 20):
             tokens = int_lists([coder.encode(text) for text in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), tokens], names=["doc_id", "tokens"])
 

@@ -19,9 +19,12 @@ reader fetch a few documents, or only the counts, without the other pages.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -32,32 +35,43 @@ from pyspark.sql import functions as F
 from provflow.llm.arrow import id_and_text, int_lists, list_values, map_batches, slices
 from provflow.session import shuffle_partitions
 
-#: Words whose ids a task remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a worker remembers; the memory is emptied when full.  Longer ones are not kept.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 150_000, 40
+#: Words that go through the tokenizer at once, and bytes of text that are split at once.
+AT_ONCE, SLICE = 5_000, 1 << 20
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> tuple[Any, dict[bytes, bytes]]:
+    """One tokenizer for all tasks of a worker, without threads of its own, and the words it knows."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(tokenizer_json), {}
 
 
 def encode_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Encode whole texts word by word with a tokenizer that never joins across white space.
 
-    Each distinct word goes through the tokenizer once, as long as the task
+    Each distinct word goes through the tokenizer once, as long as the worker
     remembers it.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    known: dict[bytes, bytes] = {}
+    tokenizer, known = _encoder(tokenizer_json)
     end = np.int32(end_id).tobytes()
     part, before = TaskContext.get().partitionId() if TaskContext.get() else 0, 0
-    for batch in slices(batches):
+    for batch in slices(batches, max_bytes=SLICE):
         words = [text.encode().split() for text in batch.column("text").to_pylist()]
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         new = list({w for row in words for w in row if w not in known})
-        for first in range(0, len(new), 20_000):
-            some = new[first : first + 20_000]
+        for first in range(0, len(new), AT_ONCE):
+            some = new[first : first + AT_ONCE]
             coded = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
             known.update((w, np.array(c.ids, np.int32).tobytes()) for w, c in zip(some, coded, strict=True))
         rows = [b"".join(map(known.__getitem__, row)) + end for row in words]
+        for word in new:
+            if len(word) > REMEMBERED_LENGTH:
+                del known[word]
         counts = np.array([len(r) // 4 for r in rows], np.int64)
         ends = before + np.cumsum(counts)
         yield pa.RecordBatch.from_arrays(
