@@ -61,13 +61,13 @@ def bitmap(hashes: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-def may_link(n: int, bits: np.ndarray, others: np.ndarray, other_bits: np.ndarray) -> np.ndarray:
-    """Which sets can reach the similarity with a set of n, by sizes and bit counts."""
+def most_similar(n: int, bits: np.ndarray, others: np.ndarray, other_bits: np.ndarray) -> np.ndarray:
+    """The highest similarity that other sets can have with a set of n, by sizes and bit counts; 0 if that is too low to link."""
     both = np.bitwise_count(bits & other_bits).sum(1, dtype=np.int64)
     lacks = np.bitwise_count(bits).sum(dtype=np.int64) - both
     lacked = np.bitwise_count(other_bits).sum(1, dtype=np.int64) - both
     common = np.minimum(n - lacks, others - lacked)
-    return 100 * common >= 80 * (n + others - common)
+    return np.where(100 * common >= 80 * (n + others - common), common / (n + others - common), 0)
 
 
 def _fold(bits: np.ndarray, width: int) -> np.ndarray:
@@ -91,39 +91,47 @@ class _Held:
         self.nodes.append(node)
         self.sizes[at], self.labels[at], self.bits[at] = n, label, bits
 
-    def fitting(self, n: int, bits: np.ndarray, label: int) -> list[bytes]:
-        """The sets of other labels that may link with a set of n, which is no smaller than they are."""
+    def fitting(self, n: int, bits: np.ndarray, label: int) -> list[tuple[float, bytes]]:
+        """The sets of other labels that may link with a set of n, which is no smaller than they are, and how similar they can be."""
         last = len(self.nodes)
         first = int(np.searchsorted(self.sizes[:last], -(-80 * n // 100)))
         near = first + np.flatnonzero(self.labels[first:last] != label)
         if not len(near):
             return []
-        good = may_link(n, _fold(bits, self.bits.shape[1]), self.sizes[near], self.bits[near])
-        return [self.nodes[i] for i in near[good]]
+        similar = most_similar(n, _fold(bits, self.bits.shape[1]), self.sizes[near], self.bits[near])
+        return [(similar[i], self.nodes[near[i]]) for i in np.flatnonzero(similar)]
 
 
 def tile_pairs(batches: Iterator[pa.RecordBatch], everyone: bool) -> Iterator[pa.RecordBatch]:
     """Pairs that may link, from rows sorted by tile and size.
 
-    Without ``everyone`` a set is compared with the others of its tile only if it
-    may link with no leader, and then leads itself; so each set that may link
-    with any other is in some pair.  With ``everyone``, all pairs of different
-    classes are compared.
+    Without ``everyone`` a set is paired with one other of its tile: the leader that
+    can be most similar, or else another set, and then it leads itself.  Leaders that
+    were passed over are paired with themselves once.  So rows follow the number of
+    sets, and each set that may link with any other is in some pair.  With
+    ``everyone``, all pairs of different classes are compared.
     """
     tile: tuple[int, int] | None = None
     leaders: dict[int, _Held] = {}
     others: dict[int, _Held] = {}
+    paired: set[bytes] = set()
     for batch in batches:
         pairs: list[tuple[bytes, bytes]] = []
         for key, part, node, n, bits, label in zip(*(batch.column(c).to_pylist() for c in ("key", "part", "node", "n", "bits", "label")), strict=True):
             bits = np.frombuffer(bits, np.uint64)
             if tile != (key, part):
-                tile, leaders, others = (key, part), {}, {}
+                tile, leaders, others, paired = (key, part), {}, {}, set()
             fits = [x for held in leaders.values() for x in held.fitting(n, bits, label)]
             group = others if fits and not everyone else leaders
             if not fits:
                 fits = [x for held in others.values() for x in held.fitting(n, bits, label)]
-            pairs += [(node, other) for other in fits]
+            if everyone:
+                pairs += [(node, other) for _, other in fits]
+            elif fits:
+                best = max(fits)[1]
+                passed = {other for _, other in fits} - paired - {best}
+                pairs += [(node, best), *((other, other) for other in passed)]
+                paired |= passed | {node, best}
             group.setdefault(len(bits), _Held(len(bits))).add(node, n, bits, label)
         yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)], names=["a", "b"])
 
@@ -192,7 +200,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     # In a group that meets in parts, a set may have missed its only partner so far.
     active = first.select(F.col("a").alias("node")).union(first.select("b")).union(meets.filter(F.col("sharing") > TILE).select("node")).distinct().checkpoint()
     sets = exact_sets(documents, nodes.join(active, "node").select("node", "home.*")).checkpoint()
-    links = _linked(first, sets).checkpoint()
+    links = _linked(first.filter("a != b"), sets).checkpoint()
     classes = components(links)
 
     labelled = meets.join(active, "node", "left_semi").join(classes, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
