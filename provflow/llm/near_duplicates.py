@@ -109,24 +109,27 @@ def tile_pairs(batches: Iterator[pa.RecordBatch], everyone: bool) -> Iterator[pa
     can be most similar, or else another set, and then it leads itself.  Leaders that
     were passed over are paired with themselves once.  So rows follow the number of
     sets, and each set that may link with any other is in some pair.  With
-    ``everyone``, all pairs of different classes are compared.
+    ``everyone``, all pairs of different classes are compared, each under the first
+    key that both have.
     """
+    met: dict[bytes, set[int]] = {}
     tile: tuple[int, int] | None = None
     leaders: dict[int, _Held] = {}
     others: dict[int, _Held] = {}
     paired: set[bytes] = set()
     for batch in batches:
         pairs: list[tuple[bytes, bytes]] = []
-        for key, part, node, n, bits, label in zip(*(batch.column(c).to_pylist() for c in ("key", "part", "node", "n", "bits", "label")), strict=True):
+        for key, part, node, n, bits, label, keys in zip(*(batch.column(c).to_pylist() for c in ("key", "part", "node", "n", "bits", "label", "keys")), strict=True):
             bits = np.frombuffer(bits, np.uint64)
             if tile != (key, part):
-                tile, leaders, others, paired = (key, part), {}, {}, set()
+                tile, leaders, others, paired, met = (key, part), {}, {}, set(), {}
             fits = [x for held in leaders.values() for x in held.fitting(n, bits, label)]
             group = others if fits and not everyone else leaders
             if not fits:
                 fits = [x for held in others.values() for x in held.fitting(n, bits, label)]
             if everyone:
-                pairs += [(node, other) for _, other in fits]
+                earlier = met[node] = {k for k in keys if k < key}
+                pairs += [(node, other) for _, other in fits if earlier.isdisjoint(met[other])]
             elif fits:
                 best = max(fits)[1]
                 passed = {other for _, other in fits} - paired - {best}
@@ -191,12 +194,12 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     n_tasks = shuffle_partitions(documents.sparkSession)
 
     def pairs(rows: DataFrame, everyone: bool) -> DataFrame:
-        dealt = rows.join(signatures, "node").select("key", "part", "node", "n", "bits", F.xxhash64("label").alias("label")).repartition(n_tasks, "key", "part").sortWithinPartitions("key", "part", "n")
+        dealt = rows.join(signatures, "node").select("key", "part", "node", "n", "bits", F.xxhash64("label").alias("label"), "keys").repartition(n_tasks, "key", "part").sortWithinPartitions("key", "part", "n")
         return map_batches(dealt, lambda b: tile_pairs(b, everyone), "a binary, b binary").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     # A large group meets in random parts, others for each of its common keys.
     part = F.pmod(F.xxhash64("node", "key"), F.ceil(F.col("sharing") / TILE))
-    first = pairs(meets.select("*", part.alias("part"), F.col("node").alias("label")), everyone=False).checkpoint()
+    first = pairs(meets.select("*", part.alias("part"), F.col("node").alias("label"), F.lit(None).cast("array<long>").alias("keys")), everyone=False).checkpoint()
     # In a group that meets in parts, a set may have missed its only partner so far.
     active = first.select(F.col("a").alias("node")).union(first.select("b")).union(meets.filter(F.col("sharing") > TILE).select("node")).distinct().checkpoint()
     sets = exact_sets(documents, nodes.join(active, "node").select("node", "home.*")).checkpoint()
@@ -209,6 +212,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     # The largest class of a key is dealt over tiles; the others go to each of them.
     tiles = F.ceil(F.col("main.size") / TILE)
     mixed = labelled.join(largest, "key").withColumn("part", F.explode(F.when(F.col("label") == F.col("main.label"), F.array(F.pmod(F.xxhash64("node"), tiles))).otherwise(F.sequence(F.lit(0).cast("long"), tiles - 1))))
+    mixed = mixed.join(mixed.groupBy("node").agg(F.collect_set("key").alias("keys")), "node")
     # Each set's link to the first of its class stands for all links found so far.
     known = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
     classes = components(known.union(_linked(pairs(mixed, everyone=True), sets)))
