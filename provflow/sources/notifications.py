@@ -143,6 +143,16 @@ def quarantine(raw: DataFrame, path: str) -> None:
     rejects(raw).write.mode("overwrite").parquet(path)
 
 
+def judged(raw: DataFrame, types: tuple[str, ...] = EDGE_TYPES) -> DataFrame:
+    """``with_parsed`` and the ``reason`` to put a record aside; null for accepted notifications.
+
+    Reasons are ``node`` (a node message), ``edge_type`` (none of ``types``) and the
+    reject reasons.
+    """
+    aside = F.when(F.col("shape") == "node", F.lit("node")).otherwise(F.coalesce("reject_reason", F.lit("edge_type")))
+    return with_parsed(raw).withColumn("reason", F.when(~has_edge_type(F.col("j"), types), aside))
+
+
 def has_edge_type(j: Column, types: tuple[str, ...] = EDGE_TYPES) -> Column:
     """Envelope test: the object's top-level ``edgeType`` is one of ``types``.
 

@@ -37,6 +37,7 @@ from provflow.sinks.writers import pair_json, write_pairs_text
 from provflow.sources.notifications import (
     EDGE_TYPES,
     has_edge_type,
+    judged,
     members_of,
     parse_value,
 )
@@ -217,10 +218,9 @@ class SnapshotJob:
 class FoldingJob:
     """Fold every micro-batch's distinct edges into the stored reduced graph.
 
-    The reduced graph is versioned by batch.  A batch reads the edges of the
-    batches its predecessor version covers plus that version, and walks
-    again only the roots its new edges touch (:func:`graph.fold_edges`), so
-    its work grows with what the batch changes, not with the whole graph.
+    The reduced graph is versioned by batch.  A batch looks up what its new
+    edges touch in the edges and the version before it
+    (:func:`graph.fold_edges`); only writing the snapshot grows with the graph.
     ``finish`` (idle-map pruning, an input test) shapes the published
     snapshot.  A retried batch recomputes the same versions from the same
     stored inputs.
@@ -270,6 +270,8 @@ def start_reduce_parallel(
 ) -> StreamingQuery:
     """Main job: accepted edges keyed by partition, merged, reduced, pruned.
 
+    Node messages and malformed records are put aside in ``<out>/quarantine`` with
+    their text and the reason.
     Per micro-batch it records, per partition, the pairs a local reduction
     of that batch emits and the idle-map pairs it would prune.  The snapshot
     merges the forwarded, deduplicated edges of all partitions and reduces
@@ -278,7 +280,7 @@ def start_reduce_parallel(
     nodes partitions share, and then merges.  Both give the same pairs.
     """
     spark = stream.sparkSession
-    stats = BatchStore(spark, f"{out.rstrip('/')}/local_stats")
+    stats, aside = (BatchStore(spark, f"{out.rstrip('/')}/{name}") for name in ("local_stats", "quarantine"))
 
     if atomic_groups:
 
@@ -286,16 +288,19 @@ def start_reduce_parallel(
             edges = stored.select("partition", "src", "dst").distinct()
             return graph.reduce_two_level(edges, "partition")
 
-        job = SnapshotJob(spark, out, _notification_edges, snapshot, text_pairs=True)
+        job = SnapshotJob(spark, out, lambda edges: edges, snapshot, text_pairs=True)
     else:
-        job = FoldingJob(
-            spark, out, _notification_edges, finish=graph.prune_idle_maps, text_pairs=True
-        )
+        job = FoldingJob(spark, out, lambda edges: edges, finish=graph.prune_idle_maps, text_pairs=True)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        accepted = _accepted(batch)
-        job(accepted, batch_id)
-        local = graph.reduce_graph(_notification_edges(accepted), ["partition"])
+        # Each record is parsed once, for the quarantine, the graph and the statistics.
+        parsed = judged(batch).persist()
+        aside.write(batch_id, parsed.where("reason is not null").select("source", "kafka_partition", "position", "ts", "reason", "value"))
+        edges = _notification_edges(parsed.where("reason is null").withColumn("partition", F.col("j.partition"))).persist()
+        edges.count()
+        parsed.unpersist()
+        job(edges, batch_id)
+        local = graph.reduce_graph(edges, ["partition"])
         mc = graph.is_map_call(F.col("src"))
         stats.write(
             batch_id,
@@ -303,6 +308,7 @@ def start_reduce_parallel(
                 F.count_if(~mc).alias("emitted"), F.count_if(mc).alias("pruned")
             ).withColumn("batch_id", F.lit(batch_id)),
         )
+        edges.unpersist()
 
     return _start(stream, checkpoint, each, trigger)
 
