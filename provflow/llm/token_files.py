@@ -35,19 +35,20 @@ from pyspark.sql import functions as F
 from provflow.llm.arrow import id_and_text, int_lists, list_values, map_batches, slices
 from provflow.session import shuffle_partitions
 
-#: Words whose ids a worker remembers; the memory is emptied when full.  Longer ones are not kept.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 150_000, 40
+#: When a worker has met so many words, it forgets those it has not met since the last time.
+#: Longer ones are not kept.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 40
 #: Words that go through the tokenizer at once, and bytes of text that are split at once.
 AT_ONCE, SLICE = 5_000, 1 << 20
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> tuple[Any, dict[bytes, bytes]]:
+def _encoder(tokenizer_json: str) -> tuple[Any, list[dict[bytes, bytes]]]:
     """One tokenizer for all tasks of a worker, without threads of its own, and the words it knows."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(tokenizer_json), {}
+    return Tokenizer.from_str(tokenizer_json), [{}, {}]
 
 
 def encode_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -56,14 +57,17 @@ def encode_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_i
     Each distinct word goes through the tokenizer once, as long as the worker
     remembers it.
     """
-    tokenizer, known = _encoder(tokenizer_json)
+    tokenizer, memory = _encoder(tokenizer_json)
     end = np.int32(end_id).tobytes()
     part, before = TaskContext.get().partitionId() if TaskContext.get() else 0, 0
     for batch in slices(batches, max_bytes=SLICE):
         words = [text.encode().split() for text in batch.column("text").to_pylist()]
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = list({w for row in words for w in row if w not in known})
+        if len(memory[0]) > REMEMBERED_WORDS:
+            memory[:] = [{}, memory[0]]
+        known, older = memory
+        missing = {w for row in words for w in row if w not in known}
+        known.update((w, older[w]) for w in missing if w in older)
+        new = [w for w in missing if w not in known]
         for first in range(0, len(new), AT_ONCE):
             some = new[first : first + AT_ONCE]
             coded = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
@@ -108,7 +112,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.schema("doc_id long, part int, part_start long, n_tokens int, tokens array<int>").parquet(path)
     totals = stored.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     starts = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
-    return stored.join(starts, "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), F.col("n_tokens").cast("long").alias("n_tokens"), "tokens")
+    # One row for each file, of which there are as many as tasks wrote them.
+    return stored.join(F.broadcast(starts), "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), F.col("n_tokens").cast("long").alias("n_tokens"), "tokens")
 
 
 def checksums(tokens: DataFrame) -> DataFrame:
