@@ -104,6 +104,12 @@ def test_messages_round_trip_through_a_log(spark, tmp_path, strategy, fixed):
     assert lineage.count() == prune_idle_maps(reduce_graph(capture.edges)).count()
 
 
+def test_messages_take_one_shuffle(spark):
+    edges = spark.createDataFrame([("a", "x", "a", "used", 0)], "activity string, src string, dst string, edge_type string, partition int")
+    plan = routing.group_notifications(edges, extra=("partition",))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_notification_json_escapes(spark):
     # Ids with quotes, backslashes and non-ASCII text survive as valid JSON.
     edges = spark.createDataFrame(
