@@ -193,3 +193,10 @@ def test_fold_edges_per_key(spark):
     )
     got = pairs(folded, ("partition", "src", "dst"))
     assert got == {("0", "r", "d"), ("1", "x", "y"), ("0", "y", "z")}
+
+
+def test_reduction_keeps_only_its_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(graph, "scratch_path", lambda _, label: str(tmp_path / label))
+    got = graph.reduce_graph(edge_frame(spark, [("a", "b"), ("b", "c"), ("c", "d")]))
+    assert pairs(got) == {("a", "d")}
+    assert [p.name for p in tmp_path.iterdir()] == ["reduced"]
