@@ -10,7 +10,7 @@ scan that spreads a busy key over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from provflow.operators.graph import reduce_graph
@@ -20,15 +20,21 @@ from provflow.sources.notifications import accepted_notifications, members_of
 ORDER = ["_t", "source", "position", "kafka_partition"]
 
 
-def sequenced(raw: DataFrame, gap_ms: int | None = None) -> DataFrame:
+def edges_of(j: Column) -> Column:
+    """The edges of a parsed notification as ``src, dst`` alone."""
+    return F.transform(members_of(j), lambda m: F.struct(m["sourceId"].alias("src"), m["destId"].alias("dst")))
+
+
+def sequenced(raw: DataFrame, gap_ms: int | None = None, edges: bool = True) -> DataFrame:
     """Accepted notifications, exact repeats once, numbered within their key.
 
     Adds ``_rn`` (1-based) and, with ``gap_ms``, ``_session`` (0-based) and
     ``_session_rn``.  A row more than ``gap_ms`` after the previous one of
-    its key starts a new session; exactly ``gap_ms`` stays in it.
+    its key starts a new session; exactly ``gap_ms`` stays in it.  Without
+    ``edges``, only places are sorted and numbered.
     """
     notifs = accepted_notifications(raw).withColumn("_t", F.unix_micros("ts"))
-    notifs = notifs.select("source", "kafka_partition", "position", "_t", "partition", "j")
+    notifs = notifs.select("source", "kafka_partition", "position", "_t", "partition", *([edges_of(F.col("j")).alias("edges")] if edges else []))
     if gap_ms is None:
         return ordered_scan(notifs, ["partition"], ORDER)
     return ordered_scan(notifs, ["partition"], ORDER, ts_col="_t", gap=gap_ms * 1000)
@@ -37,8 +43,8 @@ def sequenced(raw: DataFrame, gap_ms: int | None = None) -> DataFrame:
 def flush_edges(numbered: DataFrame, keys: list[str]) -> DataFrame:
     """Edges (both ids present) of numbered notifications, tagged with ``keys``."""
     return (
-        numbered.select(*keys, F.explode(members_of(F.col("j"))).alias("m"))
-        .select(*keys, F.col("m.sourceId").alias("src"), F.col("m.destId").alias("dst"))
+        numbered.select(*keys, F.explode("edges").alias("m"))
+        .select(*keys, "m.src", "m.dst")
         .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     )
 
@@ -57,7 +63,7 @@ def idle_window_reduce(raw: DataFrame, gap_ms: int = 2_000) -> DataFrame:
 
 def flush_counts(raw: DataFrame, limit: int = 10_000, gap_ms: int = 2_000) -> DataFrame:
     """Size of every flush: ``floor(s / limit)`` full ones, then an idle one of ``s mod limit``."""
-    sizes = sequenced(raw, gap_ms).groupBy("partition", F.col("_session").alias("session")).agg(
+    sizes = sequenced(raw, gap_ms, edges=False).groupBy("partition", F.col("_session").alias("session")).agg(
         F.count(F.lit(1)).alias("s")
     )
     full = F.floor(F.col("s") / F.lit(limit))
@@ -70,7 +76,7 @@ def flush_counts(raw: DataFrame, limit: int = 10_000, gap_ms: int = 2_000) -> Da
 
 def count_on_idle(raw: DataFrame, gap_ms: int = 5_000) -> DataFrame:
     """Cumulative count of a key's notifications at the end of each of its sessions."""
-    numbered = sequenced(raw, gap_ms)
+    numbered = sequenced(raw, gap_ms, edges=False)
     return numbered.groupBy("partition", F.col("_session").cast("bigint").alias("session")).agg(
         F.max("_rn").cast("bigint").alias("n")
     )
