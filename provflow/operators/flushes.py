@@ -33,11 +33,17 @@ def sequenced(raw: DataFrame, gap_ms: int | None = None, edges: bool = True) ->
     its key starts a new session; exactly ``gap_ms`` stays in it.  Without
     ``edges``, only places are sorted and numbered.
     """
-    notifs = accepted_notifications(raw).withColumn("_t", F.unix_micros("ts"))
-    notifs = notifs.select("source", "kafka_partition", "position", "_t", "partition", *([edges_of(F.col("j")).alias("edges")] if edges else []))
+    notifs = accepted_notifications(raw)
+    return numbered_places(notifs.withColumn("edges", edges_of(F.col("j"))) if edges else notifs, gap_ms)
+
+
+def numbered_places(notifs: DataFrame, gap_ms: int | None = None) -> DataFrame:
+    """The numbers of :func:`sequenced` for accepted notifications without repeats; only ``edges`` may come along."""
+    more = [c for c in notifs.columns if c == "edges"]
+    places = notifs.select("source", "kafka_partition", "position", F.unix_micros("ts").alias("_t"), "partition", *more)
     if gap_ms is None:
-        return ordered_scan(notifs, ["partition"], ORDER)
-    return ordered_scan(notifs, ["partition"], ORDER, ts_col="_t", gap=gap_ms * 1000)
+        return ordered_scan(places, ["partition"], ORDER)
+    return ordered_scan(places, ["partition"], ORDER, ts_col="_t", gap=gap_ms * 1000)
 
 
 def flush_edges(numbered: DataFrame, keys: list[str]) -> DataFrame:
@@ -63,7 +69,12 @@ def idle_window_reduce(raw: DataFrame, gap_ms: int = 2_000) -> DataFrame:
 
 def flush_counts(raw: DataFrame, limit: int = 10_000, gap_ms: int = 2_000) -> DataFrame:
     """Size of every flush: ``floor(s / limit)`` full ones, then an idle one of ``s mod limit``."""
-    sizes = sequenced(raw, gap_ms, edges=False).groupBy("partition", F.col("_session").alias("session")).agg(
+    return flush_sizes(sequenced(raw, gap_ms, edges=False), limit)
+
+
+def flush_sizes(numbered: DataFrame, limit: int = 10_000) -> DataFrame:
+    """Size of every flush of notifications numbered with a gap."""
+    sizes = numbered.groupBy("partition", F.col("_session").alias("session")).agg(
         F.count(F.lit(1)).alias("s")
     )
     full = F.floor(F.col("s") / F.lit(limit))
