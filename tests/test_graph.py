@@ -200,3 +200,32 @@ def test_reduction_keeps_only_its_result(spark, tmp_path, monkeypatch):
     got = graph.reduce_graph(edge_frame(spark, [("a", "b"), ("b", "c"), ("c", "d")]))
     assert pairs(got) == {("a", "d")}
     assert [p.name for p in tmp_path.iterdir()] == ["reduced"]
+
+
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_few_new_edges_are_looked_up(spark, seed, monkeypatch):
+    monkeypatch.setattr(graph, "LARGE_SHARE", 0)
+    test_fold_edges_equals_full_reduction(spark, seed)
+
+
+def test_few_new_edges_are_looked_up_per_key(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LARGE_SHARE", 0)
+    test_fold_edges_per_key(spark)
+
+
+def test_many_new_edges_take_one_walk(spark, monkeypatch):
+    def looked_up(*_):
+        raise AssertionError("a large batch was looked up edge by edge")
+
+    monkeypatch.setattr(graph, "pair_changes", looked_up)
+    old = edge_frame(spark, [("r", "a"), ("a", "x")])
+    folded = graph.fold_edges(old, graph.reduce_graph(old), edge_frame(spark, [("x", "y"), ("q", "a")]))
+    assert pairs(folded) == {("r", "y"), ("q", "y")}
+
+
+@pytest.mark.parametrize("id_codes", [True, False])
+def test_keys_with_nulls_stay_apart(spark, id_codes):
+    rows = [(None, "x", "r", "a"), ("x", None, "a", "b"), (None, "x", "a", "c"), (None, None, "r", "b"), ("x", None, "b", "d")]
+    edges = spark.createDataFrame(rows, "k string, l string, src string, dst string")
+    reduced = graph.reduce_graph(edges, ["k", "l"], id_codes=id_codes)
+    assert pairs(reduced, ("k", "l", "src", "dst")) == {("x", None, "a", "d"), (None, "x", "r", "c"), (None, None, "r", "b")}
