@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from provflow.functions import ids
 from provflow.functions.text import hashtags, whitespace_tokens
+from provflow.sources.notifications import with_once
 
 DEFAULT_RUN_ID = "20260101_0001"
 DEFAULT_SPLIT_BYTES = 128 * 1024 * 1024
@@ -165,8 +166,10 @@ def traced_count(
     words keep their case and an emptied token is the word ``''``.
     """
     if kind == "hashtag":
-        token_expr = hashtags(F.col("line"), sanitized=True)
-        base = distinct_lines(lines)
+        # Hashtags are a small part of a text, so only they are shuffled to drop copies of lines.
+        tagged = with_once(lines.select("file", "offset", "line"), "tags", hashtags(F.col("line"), sanitized=True))
+        token_expr = F.col("tags")
+        base = tagged.select("file", "offset", "tags").dropDuplicates(["file", "offset"])
     elif kind == "word":
         token_expr = whitespace_tokens(F.col("line"), sanitized=True)
         base = distinct_lines(lines).where(F.col("line") != "")

@@ -104,6 +104,13 @@ def test_messages_round_trip_through_a_log(spark, tmp_path, strategy, fixed):
     assert lineage.count() == prune_idle_maps(reduce_graph(capture.edges)).count()
 
 
+def test_only_hashtags_are_shuffled(spark):
+    capture = traced_count(lines_df(spark), "hashtag", call_numbers=True)
+    for table in (capture.counts, capture.edges):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert "first(tags" in plan and "first(line" not in plan
+
+
 def test_messages_take_one_shuffle(spark):
     edges = spark.createDataFrame([("a", "x", "a", "used", 0)], "activity string, src string, dst string, edge_type string, partition int")
     plan = routing.group_notifications(edges, extra=("partition",))._jdf.queryExecution().executedPlan().toString()
