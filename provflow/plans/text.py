@@ -12,7 +12,7 @@ from provflow.operators import routing
 from provflow.operators.capture import Capture, activity_nodes, distinct_lines, entity_nodes, traced_count
 from provflow.operators.ordered import ordered_scan
 from provflow.plans.lineage import hashtag_lineage
-from provflow.session import scratch_path
+from provflow.session import scratch_path, stored
 from provflow.sinks.writers import kafka_records, notification_json, write_counts, write_kafka, write_notifications
 from provflow.sources.tables import text_lines
 
@@ -118,7 +118,7 @@ def _topic_run(
         # Without a broker the topic is a folder of records, one subfolder per partition.
         kafka_records(messages).write.mode("overwrite").partitionBy("partition").parquet(f"{out}/topic")
     name = "tag" if kind == "hashtag" else "word"
-    counts = capture.counts.withColumnRenamed("key", name)
+    counts = stored(capture.counts.withColumnRenamed("key", name), scratch_path(spark, "traced-counts"))
     write_counts(counts, f"{out}/counts", name, "n", "result_id")
     return counts
 
