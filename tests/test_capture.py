@@ -111,6 +111,16 @@ def test_only_hashtags_are_shuffled(spark):
         assert "first(tags" in plan and "first(line" not in plan
 
 
+def test_compressed_log_keeps_offsets(spark, tmp_path):
+    # One short message: its compressed file is longer than its text.
+    edges = spark.createDataFrame([("a", "a", "x", "used", 0), ("b", "b", "y", "used", 0)], "activity string, src string, dst string, edge_type string, partition int")
+    messages = routing.group_notifications(edges, extra=("partition",)).coalesce(1)
+    write_notifications(messages, str(tmp_path / "log"))
+    assert list((tmp_path / "log").glob("*.gz"))
+    rows = read_notification_log(spark, str(tmp_path / "log")).orderBy("position").collect()
+    assert [r["position"] for r in rows] == [0, len(rows[0]["value"].encode()) + 1]
+
+
 def test_messages_take_one_shuffle(spark):
     edges = spark.createDataFrame([("a", "x", "a", "used", 0)], "activity string, src string, dst string, edge_type string, partition int")
     plan = routing.group_notifications(edges, extra=("partition",))._jdf.queryExecution().executedPlan().toString()
